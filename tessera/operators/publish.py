@@ -100,11 +100,17 @@ class Catalog:
                     gate(audit(candidate), "raise")
                 except Exception as e:
                     raise PublishError(publish_id, table, e) from e
-        seqs = self._next_seqs(list(outputs))
+        return self.commit(list(outputs), publish_id, mode, message, properties, now)
+
+    def commit(self, tables: Sequence[str], publish_id: str, mode: str = "REPLACE",
+               message: str = "", properties: Mapping[str, str] | None = None,
+               now: datetime | None = None) -> str:
+        """Make already written and audited candidates visible: one log file for all tables."""
+        seqs = self._next_seqs(list(tables))
         stamp = now or datetime.now(timezone.utc)
         props = {"job_id": publish_id, **(properties or {})}
         self._append_log([(t, seqs[t], publish_id, mode, None, None, stamp, self.author,
-                           message, props) for t in outputs])
+                           message, props) for t in tables])
         return publish_id
 
     def write_audit_publish(self, df: DataFrame, table: str, publish_id: str | None = None,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import parse_day_first, utc_midnight
-from tessera.operators.publish import Catalog, PublishError
+from tessera.operators.publish import Catalog
 from tessera.sources.imports import LandedTable
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
@@ -138,12 +138,8 @@ def run_data_product(spark: SparkSession, landing: str, root: str, run_id: str,
     checks = contract.unionByName(columns).collect()       # a handful of report rows
     published = all(r["passed"] for r in checks)
     if published:
-        try:
-            catalog.publish_all({OUTPUT_PORT["name"]: candidate}, publish_id=run_id,
-                                message="daily trip stats", properties={"run_id": run_id},
-                                now=now)
-        except PublishError:
-            published = False
+        catalog.commit([OUTPUT_PORT["name"]], run_id, message="daily trip stats",
+                       properties={"run_id": run_id})
     return spark.createDataFrame(
         [(run_id, r["rule"], r["column_name"], r["passed"], published) for r in checks],
         "run_id string, rule string, column_name string, passed boolean, published boolean")
