@@ -235,12 +235,12 @@ SELECT t.pickup_datetime, t.dropoff_datetime, t.PULocationID, t.DOLocationID, t.
 FROM fhv_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 WHERE t.pickup_datetime >= TIMESTAMPTZ '2022-12-15 05:00:00+00'
   AND t.pickup_datetime < TIMESTAMPTZ '2023-01-01 05:00:00+00'
-  AND t.trip_miles > 0 AND t.trip_miles < 200 AND NOT isnan(t.trip_miles)
+  AND t.trip_miles > 0 AND t.trip_miles < 200 AND t.trip_miles::VARCHAR NOT ILIKE '%nan%'
 """
 
 FILTERED_TRIPS_SQL = """
 SELECT * FROM (""" + TRIPS_ZONES_NORMALIZED_SQL + """) n
-WHERE trip_miles > 1.0 AND NOT isnan(trip_miles) AND tips > 0.0 AND NOT isnan(tips)
+WHERE trip_miles > 1.0 AND trip_miles::VARCHAR NOT ILIKE '%nan%' AND tips > 0.0 AND tips::VARCHAR NOT ILIKE '%nan%'
 """
 
 TRIP_COUNT_BY_LOCATION_SQL = """
