@@ -30,3 +30,29 @@ def store_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str]
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path)
+
+
+def upsert_records(catalog, table: str, updates: DataFrame, key: list[str]) -> DataFrame:
+    """New version of ``table`` in ``catalog``: its records whose key is not in ``updates``, plus
+    ``updates`` (one record per key; the update wins). Creates the table when missing. The new
+    version is written, then published, so readers switch only once it is complete. Keys are
+    compared null-safely."""
+    from pyspark.sql import functions as F
+    from tessera.operators.publish import Catalog
+    assert isinstance(catalog, Catalog)
+    fresh = updates.dropDuplicates(key)
+    try:
+        current = catalog.read(table).dropDuplicates(key)
+    except LookupError:
+        current = None
+    if current is None:
+        merged = fresh
+    else:
+        cond = None
+        for k in key:
+            c = current[k].eqNullSafe(fresh[k])
+            cond = c if cond is None else cond & c
+        kept = current.join(fresh.select(*key), cond, "left_anti")
+        merged = kept.select(*fresh.columns).unionByName(fresh)
+    catalog.write_audit_publish(merged, table, message=f"upsert by {', '.join(key)}")
+    return catalog.read(table)
