@@ -309,3 +309,8 @@ SELECT event_hour,
          AS click_through_rate_delta
 FROM l
 """
+
+HOURLY_BRAND_METRICS_STREAM_SQL = """
+SELECT event_hour, brand, views, unique_sessions, total_sessions, purchased_products, revenue
+FROM (""" + HOURLY_BRAND_METRICS_SQL + """) h
+"""
