@@ -61,12 +61,12 @@ def check_contract(df: DataFrame, port: Mapping = OUTPUT_PORT, now: datetime = D
     for i, rule in enumerate(port["quality"]):
         kind, c = rule["type"], rule["column"]
         if kind == "freshness":
-            latest = F.max(utc_midnight(parse_day_first(c)))
+            aggs.append(F.max(parse_day_first(c)).alias(f"_r{i}"))
+            latest = utc_midnight(F.col(f"_r{i}"))
             lo = F.lit(now - timedelta(days=rule["days"]))
-            aggs.append(latest.alias(f"_r{i}"))
-            observed = F.date_format(F.col(f"_r{i}"), "yyyy-MM-dd HH:mm:ss")
-            passed = F.coalesce((F.col(f"_r{i}") > lo) & (F.col(f"_r{i}") <= F.lit(now)),
-                                F.lit(False))
+            # formatted from the date itself, so the text does not depend on the session zone
+            observed = F.concat(F.date_format(F.col(f"_r{i}"), "yyyy-MM-dd"), F.lit(" 00:00:00"))
+            passed = F.coalesce((latest > lo) & (latest <= F.lit(now)), F.lit(False))
         elif kind == "duplicateCount":
             aggs.append((F.count(c) - F.count_distinct(c)).alias(f"_r{i}"))
             observed = F.col(f"_r{i}").cast("string")

@@ -236,8 +236,8 @@ def shop_kpis_jsonl_export(spark: SparkSession, data_dir: str, store: str | None
 # --- SQL statements of the same results, for cross-checking with another engine ----------------
 
 CLEAN_SQL = """
-SELECT date_trunc('hour', timezone('UTC', try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC')))
-         AT TIME ZONE 'UTC' AS event_hour,
+SELECT to_timestamp(floor(epoch(timezone('UTC', try_strptime(event_time,
+         '%Y-%m-%d %H:%M:%S UTC'))) / 3600) * 3600) AS event_hour,
        event_type, product_id, brand, price, user_id, user_session
 FROM shop_events
 """
