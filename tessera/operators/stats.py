@@ -6,6 +6,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,26 +39,56 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, in long form (column_a, column_b,
     correlation), over rows where both values are present (NaN is missing). Null with fewer than
-    two such rows or a constant column. One aggregation pass for all pairs."""
-    xs = {c: _present(c) for c in cols}
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for k, (a, b) in enumerate(pairs):
-        aggs += [F.regr_sxy(xs[b], xs[a]).alias(f"xy{k}"), F.regr_sxx(xs[b], xs[a]).alias(f"xx{k}"),
-                 F.regr_syy(xs[b], xs[a]).alias(f"yy{k}"), F.regr_count(xs[b], xs[a]).alias(f"n{k}")]
-    row = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & (F.col(f"xx{k}") > 0) & (F.col(f"yy{k}") > 0)
-        value = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(
-            f"xy{k}") / F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}"))))
-        corr = F.when(ok, value).cast("double")
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                corr.alias("correlation")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"),
-                                    corr.alias("correlation")))
-    return row.select(F.inline(F.array(*structs)))
+    two such rows or a column constant on them.
+
+    Each task accumulates, with NumPy, the pairwise-complete counts, sums, sums of squares and
+    cross products of mean-shifted values (plus minima and maxima, to recognise constants) and
+    emits one small row per pair; the per-task rows are summed by a tiny aggregation."""
+    k = len(cols)
+    sel = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = sel.agg(*[F.avg(_present(f"c{i}")).alias(f"m{i}") for i in range(k)]).first()
+    shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)])
+
+    def partial(batches):
+        n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        mn = np.full((k, k), np.inf); mx = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            m = ~np.isnan(x)
+            mf = m.astype(np.float64)
+            xs = np.where(m, x - shift, 0.0)
+            n += mf.T @ mf
+            sx += xs.T @ mf                      # [i, j]: sum of x_i where j is present too
+            sxx += (xs * xs).T @ mf
+            sxy += xs.T @ xs
+            for j in range(k):
+                rows = m[:, j]
+                if rows.any():
+                    sub = np.where(m[rows], x[rows], np.nan)
+                    mn[:, j] = np.fmin(mn[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), 0))
+                    mx[:, j] = np.fmax(mx[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), 0))
+        ii, jj = np.meshgrid(range(k), range(k), indexing="ij")
+        yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sx": sx.ravel(),
+                            "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(),
+                            "sxy": sxy.ravel(), "mn": mn.ravel(), "mx": mx.ravel(),
+                            "mny": mn.T.ravel(), "mxy": mx.T.ravel()})
+    schema = ("i int, j int, n double, sx double, sy double, sxx double, syy double, "
+              "sxy double, mn double, mx double, mny double, mxy double")
+    sums = (sel.mapInPandas(partial, schema).groupBy("i", "j")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                 F.min("mn").alias("mn"), F.max("mx").alias("mx"),
+                 F.min("mny").alias("mny"), F.max("mxy").alias("mxy")))
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    vx = F.col("sxx") - sx * sx / n
+    vy = F.col("syy") - sy * sy / n
+    cov = F.col("sxy") - sx * sy / n
+    ok = (n >= 2) & (F.col("mn") < F.col("mx")) & (F.col("mny") < F.col("mxy"))
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(names[F.col("i")].alias("column_a"), names[F.col("j")].alias("column_b"),
+                       F.when(ok, value).cast("double").alias("correlation"))
 
 
 def exact_quantiles(df: DataFrame, c: str, probs: Sequence[float]) -> list[float | None]:
@@ -119,8 +152,9 @@ def histogram(df: DataFrame, c: str) -> DataFrame:
 
 def gaussian_kde(df: DataFrame, c: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` from min - 3h to max + 3h, with
-    bandwidth h = sample sd * n^(-1/5). Each grid point is one aggregate over all rows, all in a
-    single pass (a partial sum per task), so no row-by-grid product is materialized."""
+    bandwidth h = sample sd * n^(-1/5). Every task adds up, with NumPy in row chunks, its rows'
+    kernel values at each grid point and emits ``points`` partial sums; a small aggregation adds
+    them. No row-by-grid table is materialized."""
     spark = df.sparkSession
     s = df.agg(F.count(c).alias("n"), F.stddev_samp(c).alias("sd"), F.min(c).alias("lo"),
                F.max(c).alias("hi")).first()
@@ -128,14 +162,19 @@ def gaussian_kde(df: DataFrame, c: str, points: int = 200) -> DataFrame:
     if not n or not sd:
         return spark.createDataFrame([], "point int, x double, density double")
     h = sd * n ** (-0.2)
-    a, b = lo - 3 * h, hi + 3 * h
-    grid = [a + k * (b - a) / (points - 1) for k in range(points)]
-    r = F.col(c).cast("double")
-    sums = df.where(r.isNotNull()).agg(*[
-        F.sum(F.exp(F.lit(-0.5) * F.pow((F.lit(x) - r) / F.lit(h), 2))).alias(f"k{k}")
-        for k, x in enumerate(grid)])
+    grid = np.linspace(lo - 3 * h, hi + 3 * h, points)
+
+    def partial(batches):
+        acc = np.zeros(points)
+        for pdf in batches:
+            r = pdf.iloc[:, 0].to_numpy(dtype=np.float64, na_value=np.nan)
+            r = r[~np.isnan(r)]
+            for i in range(0, len(r), 4096):
+                z = (grid[None, :] - r[i:i + 4096, None]) / h
+                acc += np.exp(-0.5 * z * z).sum(0)
+        yield pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "s": acc})
+    sums = (df.select(F.col(c).cast("double")).mapInPandas(partial, "point int, s double")
+            .groupBy("point").agg(F.sum("s").alias("s")))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return sums.select(F.inline(F.array(*[
-        F.struct(F.lit(k + 1).alias("point"), F.lit(x).alias("x"),
-                 (F.col(f"k{k}") * F.lit(norm)).alias("density"))
-        for k, x in enumerate(grid)])))
+    xs = F.element_at(F.array(*[F.lit(float(x)) for x in grid]), F.col("point"))
+    return sums.select("point", xs.alias("x"), (F.col("s") * F.lit(norm)).alias("density"))
