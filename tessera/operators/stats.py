@@ -177,4 +177,5 @@ def gaussian_kde(df: DataFrame, c: str, points: int = 200) -> DataFrame:
             .groupBy("point").agg(F.sum("s").alias("s")))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     xs = F.element_at(F.array(*[F.lit(float(x)) for x in grid]), F.col("point"))
-    return sums.select("point", xs.alias("x"), (F.col("s") * F.lit(norm)).alias("density"))
+    return sums.select("point", xs.alias("x"),
+                       (F.col("s") * F.lit(norm)).alias("density")).orderBy("point")
