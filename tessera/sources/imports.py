@@ -1,9 +1,11 @@
 """Creating tables from landed Parquet files and importing files into them.
 
-A table is a folder of Parquet files; beside it, ``<table>_imports`` records every imported file
-path, so importing the same landing folder again adds nothing while a new path (even with copied
-bytes) is imported. File schemas are read from the footers by Spark tasks (one task handles many
-files), never by opening every file on the driver.
+A table's rows live in one folder per import (``<table>/import_id=<id>``); beside it,
+``<table>_imports`` records every imported file path and its import id. Rows of an import become
+visible only once its ledger rows are written, so an import that dies halfway adds nothing and
+can simply be rerun; importing the same landing folder again adds nothing, while a new path (even
+with copied bytes) is imported. File schemas are read from the footers by Spark tasks (one task
+handles many files), never by opening every file on the driver.
 """
 
 from __future__ import annotations
@@ -147,7 +149,6 @@ class LandedTable:
             self.spark.createDataFrame([], schema).schema
         self.spark.createDataFrame([(st.json(),)], "s string").coalesce(1).write.mode(
             "overwrite").text(self.schema_path)
-        self.spark.createDataFrame([], st).write.mode("overwrite").parquet(self.path)
         return self
 
     def create_from_files(self, landing: str) -> "LandedTable":
@@ -166,7 +167,14 @@ class LandedTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self.path)
+        """Rows of every completed import (partition-pruned to the ids in the ledger)."""
+        schema = self.schema()
+        ids = [r[0] for r in self.ledger().select("import_id").distinct().collect()]
+        if not ids:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(schema.fields + [T.StructField("import_id", T.StringType())])
+        return (self.spark.read.schema(full).parquet(self.path)
+                .where(F.col("import_id").isin(ids)).drop("import_id"))
 
     def import_data(self, landing: str, best_effort: bool = False,
                     import_duplicate_files: bool = False) -> dict:
@@ -194,8 +202,8 @@ class LandedTable:
         if not good:
             return {"imported": [], "skipped": [r["path"] for r in bad]}
         rows = read_resolved(self.spark, good, target)
-        import_id = uuid.uuid4().hex[:12]
-        rows.write.mode("append").parquet(self.path)
+        import_id = "i" + uuid.uuid4().hex[:12]
+        rows.write.mode("overwrite").parquet(f"{self.path}/import_id={import_id}")
         stamp = datetime.now(timezone.utc)
         self.spark.createDataFrame([(r["path"], import_id, stamp, None) for r in good],
                                    LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(

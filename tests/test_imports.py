@@ -61,3 +61,12 @@ def test_normalize_names(spark):
     assert normalize_column_names(df).columns == ["model_no", "id"]
     with pytest.raises(ValueError):
         normalize_column_names(spark.createDataFrame([(1, 2)], "`A B` long, a_b long"))
+
+
+def test_unfinished_import_is_invisible(spark, scratch):
+    t = LandedTable(spark, f"{scratch}/t").create(SCHEMA)
+    _land(spark, f"{scratch}/in/a", [(1, "x", 1.0)])
+    t.import_data(f"{scratch}/in")
+    # rows written by an import that stopped before recording its files
+    spark.createDataFrame([(9, "lost", 9.0)], SCHEMA).write.parquet(f"{scratch}/t/import_id=idead")
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "x", 1.0)]
