@@ -42,6 +42,7 @@ def test_markdown_cut_and_labels(spark, odd, scratch):
 
 
 def test_converter_rejects_bad_bytes(spark):
+    # made-up documents for the test; the first holds deliberately invalid UTF-8
     df = spark.createDataFrame([("x", bytearray(b"\xff\xfe<p>bad")), ("y", bytearray(b"<p>ok</p>"))],
                                "id string, content binary")
     got = {r.id: r for r in filings.convert(df, "content", html_to_markdown).collect()}
