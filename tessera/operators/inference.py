@@ -71,3 +71,13 @@ def infer_and_store(df: DataFrame, prompt_col: str, factory: BackendFactory, pat
     out = infer(df, prompt_col, factory, **kwargs)
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(out.schema).parquet(path)
+
+
+def apply_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: T.StructType | str) -> DataFrame:
+    """User pandas code applied batch by batch (Arrow transfer). ``fn`` sees one batch at a
+    time, so it must be row-local: a value may depend only on its own row."""
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+    return df.mapInPandas(run, schema)

@@ -77,3 +77,11 @@ def with_global_max(df: DataFrame, c: str, alias: str) -> DataFrame:
     subquery, computed once and inlined as a literal into the scan of ``df``."""
     return df.sparkSession.sql(
         f"SELECT *, (SELECT max(`{c}`) FROM {{t}}) AS `{alias}` FROM {{t}}", t=df)
+
+
+def value_counts(df: DataFrame, c: str, k: int | None = None) -> DataFrame:
+    """Rows per value of ``c`` (null is a value of its own), most frequent first; the ``k``
+    most frequent only when given (ties by value, nulls last)."""
+    counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("count"))
+    ordered = counts.orderBy(F.desc("count"), F.asc_nulls_last(c))
+    return ordered.limit(k) if k is not None else ordered

@@ -17,6 +17,7 @@ from tessera.functions.columns import (closed_range, decimal_sum, parse_utc_text
                                        utc_hour)
 from tessera.operators.relational import with_global_max
 from tessera.operators.sampling import sample_n
+from tessera.sources.exports import export_jsonl
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
 
@@ -221,13 +222,6 @@ def category_summary(spark: SparkSession, data_dir: str, now: datetime | None =
     return category_totals(read_table(spark, data_dir, "shop_events"), now)
 
 
-def export_jsonl(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as JSON Lines files (dates as yyyy-MM-dd) into ``path``, replacing an earlier
-    export, and return the folder read back with ``df``'s schema."""
-    df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
-    return df.sparkSession.read.schema(df.schema).option("dateFormat", "yyyy-MM-dd").json(path)
-
-
 def shop_kpis_jsonl_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     return export_jsonl(daily_shop_kpis(spark, data_dir),
                         f"{resolve_root(spark, store)}/exports/daily_shop_kpis_jsonl")

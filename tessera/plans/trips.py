@@ -14,6 +14,7 @@ from tessera.functions.columns import (closed_range, greater, minutes_between, t
 from tessera.operators.quality import (all_unique, flagged, gate, no_nulls, run_checks,
                                        with_orphan_flag)
 from tessera.operators.relational import lookup
+from tessera.sources.exports import export_parquet
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
 
@@ -197,13 +198,6 @@ def trips_partitioned_write(spark: SparkSession, data_dir: str, store: str | Non
     return spark.read.schema(with_date.schema).parquet(f"{root}/trips_by_pickup_date")
 
 
-def export_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a folder of Parquet files at ``path`` (replacing an earlier export) and
-    return the folder read back with ``df``'s schema."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def trips_parquet_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     return export_parquet(trips_zones_normalized(spark, data_dir),
                           f"{resolve_root(spark, store)}/exports/trips_zones_normalized")

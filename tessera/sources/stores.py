@@ -14,15 +14,18 @@ def resolve_root(spark: SparkSession, root: str | None) -> str:
 
 
 def store_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
-                max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` to ``root/name`` replacing what was there, and return the stored table.
+                max_records_per_file: int | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` to ``root/name`` replacing what was there (``mode='append'`` adds to it), and
+    return the stored table.
 
     The write is one Spark job; a failed task is retried by Spark, and the commit protocol makes
     only completed files visible. No repartition is forced: each task writes its own files, so
     the write is as parallel as the input.
     """
     path = f"{root}/{name}"
-    writer = df.write.mode("overwrite")
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
