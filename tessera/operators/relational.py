@@ -39,22 +39,27 @@ def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         ordered = ordered.limit(limit)
         w = Window.orderBy(*order)
         return ordered.select(F.row_number().over(w).cast("int").alias(rank_col), *df.columns)
-    # Unbounded ranking: a global sort (range-partitioned), then a per-partition offset.
-    return with_global_rank(ordered, rank_col)
+    # Unbounded ranking: a global sort (range-partitioned), then per-partition offsets.
+    ranked = with_global_rank(ordered, rank_col)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def with_global_rank(sorted_df: DataFrame, rank_col: str = "rank") -> DataFrame:
-    """Number the rows of a globally sorted DataFrame 1..n without moving them to one task:
-    count rows per partition, add the running offset of earlier partitions."""
+    """Number the rows of a globally sorted DataFrame 1..n without moving them to one task.
+
+    ``monotonically_increasing_id`` holds the partition index in its upper bits and the row's
+    position within the partition in its lower 33 bits; adding the running count of the earlier
+    partitions (one small row per partition, broadcast) gives the global position. No extra
+    exchange of the rows is needed."""
     cols = sorted_df.columns
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
+    tagged = (sorted_df.withColumn("_pid", F.spark_partition_id().cast("long"))
+              .withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    w = Window.partitionBy("_pid").orderBy("_mid")
+    position = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .select((F.col("_off") + F.row_number().over(w)).cast("int").alias(rank_col), *cols))
+            .select((F.col("_off") + position + 1).cast("long").alias(rank_col), *cols))
 
 
 def top_k(df: DataFrame, by: Column | str, k: int, tie_break: Sequence[Column] = ()) -> DataFrame:

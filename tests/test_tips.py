@@ -67,3 +67,11 @@ def test_histogram_and_density_match_numpy(spark):
         h * math.sqrt(2 * math.pi))
     assert np.allclose([d.density for d in dens], expect)
     assert abs(np.trapezoid([d.density for d in dens], xs) - 1) < 0.01
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    from tessera.operators.relational import rank_rows
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5000).alias("v")).repartition(6)
+    got = rank_rows(df, [F.desc("v")]).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 5001))
+    assert all(r.v == 5000 - r["rank"] for r in got)
