@@ -8,12 +8,31 @@ from pyspark.sql import SparkSession
 
 STORE_ROOT_CONF = "tessera.store.root"
 
+# Settings for large clusters: many shuffle partitions that adaptive execution coalesces to
+# about 256 MB each, input splits of 256 MB, skewed join partitions split at run time, and
+# Arrow batches small enough for the Python workers that run model and NumPy steps.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5000",
+    "spark.task.maxFailures": "8",
+}
+
 
 def build_session(app_name: str = "tessera", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> SparkSession:
     """Session with the settings every job here assumes: UTC session zone, AQE with skew handling,
-    Arrow transfer for pandas UDFs, and no web UI."""
+    Arrow transfer for pandas UDFs, and no web UI. Pass ``settings=CLUSTER_SETTINGS`` (or your
+    own) for a large cluster."""
     builder = SparkSession.builder.appName(app_name)
+    for k, v in (settings or {}).items():
+        builder = builder.config(k, v)
     if master:
         builder = builder.master(master)
     builder = (builder
