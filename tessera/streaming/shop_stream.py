@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import parse_utc_text, utc_date, utc_hour
-from tessera.plans.shop import (RAW_SCHEMA, brand_metrics, ecommerce_clean, hourly_brand,
+from tessera.plans.shop import (RAW_SCHEMA, ecommerce_clean, hourly_brand,
                                 purchase_session_counts)
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -120,8 +120,9 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     2. Dates touched by the batch are recomputed from the clean table (partition-pruned) for the
        purchase-session and hourly tables, again by dynamic partition overwrite: orders only
        relate events within one hour, so other dates cannot change.
-    3. The brand order metrics span all time and are recomputed from the purchase partitions
-       only (a small share of the events).
+    3. The brand order metrics span all time. Each batch stores its per-brand partial sums and
+       the (brand, session) pairs of its purchases not seen in earlier batches; the metrics are
+       sums over those two small tables, so no stored event is read again.
     """
     spark = batch.sparkSession
     clean = _dates(ecommerce_clean(batch)).withColumn("batch_id", F.lit(batch_id))
@@ -139,8 +140,52 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     (_dates(purchase_session_counts(affected)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
      .parquet(f"{root}/purchase_sessions"))
-    purchases = history.where(F.col("event_type") == "purchase").drop("batch_id", "event_date")
-    brand_metrics(purchases).write.mode("overwrite").parquet(f"{root}/metrics_orders")
+    update_brand_metrics(clean.where(F.col("event_type") == "purchase"), batch_id, root)
+
+
+def _dynamic(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def update_brand_metrics(purchases: DataFrame, batch_id: int, root: str) -> None:
+    """Brand order metrics kept exact from per-batch partials: product counts and exact
+    decimal revenue add up across batches, and each buying (brand, session) pair is stored once,
+    in the first batch that saw it (a replayed batch ignores only its own earlier pairs)."""
+    spark = purchases.sparkSession
+    partial = (purchases.groupBy("brand")
+               .agg(F.count("product_id").alias("products"),
+                    F.sum(F.col("price").cast("decimal(28,10)")).alias("revenue"))
+               .withColumn("batch_id", F.lit(batch_id)))
+    _dynamic(partial, f"{root}/brand_partials")
+    pairs = (purchases.where(F.col("user_session").isNotNull())
+             .select("brand", "user_session").distinct())
+    try:
+        seen = (spark.read.parquet(f"{root}/brand_sessions")
+                .where(F.col("batch_id") != batch_id).select("brand", "user_session"))
+        cond = pairs["brand"].eqNullSafe(seen["brand"]) & (
+            pairs["user_session"] == seen["user_session"])
+        pairs = pairs.join(seen, cond, "left_anti")
+    except Exception as e:  # no pair stored yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+    _dynamic(pairs.withColumn("batch_id", F.lit(batch_id)), f"{root}/brand_sessions")
+    totals = (spark.read.parquet(f"{root}/brand_partials").groupBy("brand")
+              .agg(F.sum("products").alias("products"), F.sum("revenue").alias("revenue")))
+    try:
+        sessions = (spark.read.parquet(f"{root}/brand_sessions").groupBy("brand")
+                    .agg(F.count(F.lit(1)).alias("sessions")))
+    except Exception as e:  # no buying session with a session id so far
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        sessions = spark.createDataFrame([], "brand string, sessions long")
+    metrics = (totals.join(sessions, totals["brand"].eqNullSafe(sessions["brand"]), "left")
+               .select(totals["brand"],
+                       F.try_divide(F.col("products").cast("double"),
+                                    F.coalesce(F.col("sessions"), F.lit(0)).cast("double"))
+                       .alias("products_per_user_session"),
+                       F.round(F.col("revenue"), 2).cast("double").alias("revenue")))
+    metrics.write.mode("overwrite").parquet(f"{root}/metrics_orders")
 
 
 def dashboard_refresh_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -54,11 +54,16 @@ def test_hourly_stream_and_dashboard_equal_batch(spark, odd, scratch):
 
 def test_replayed_dashboard_batch_changes_nothing(spark, odd, scratch):
     events = spark.read.parquet(f"{odd}/shop_events.parquet")
-    shop_stream.refresh_batch(events, 0, scratch)
-    first = _rows(shop_stream.read_metric_table(spark, scratch, "ecommerce_metrics_base"))
-    shop_stream.refresh_batch(events, 0, scratch)          # the same batch again
-    again = _rows(shop_stream.read_metric_table(spark, scratch, "ecommerce_metrics_base"))
-    assert same_rows(first, again)
+    half = F.pmod(F.xxhash64(*events.columns), F.lit(2))
+    shop_stream.refresh_batch(events.where(half == 0), 0, scratch)
+    shop_stream.refresh_batch(events.where(half == 1), 1, scratch)
+    tables = ["ecommerce_metrics_base", "metrics_orders", "purchase_sessions"]
+    first = {t: _rows(shop_stream.read_metric_table(spark, scratch, t)) for t in tables}
+    shop_stream.refresh_batch(events.where(half == 1), 1, scratch)   # the last batch again
+    for t in tables:
+        assert same_rows(first[t], _rows(shop_stream.read_metric_table(spark, scratch, t))), t
+    assert_same(shop_stream.read_metric_table(spark, scratch, "metrics_orders"), odd,
+                shop.BRAND_ORDER_METRICS_SQL)
 
 
 def test_micro_batch_loop_keeps_tables_on_failure(spark, odd, scratch):
