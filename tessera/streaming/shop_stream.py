@@ -114,9 +114,9 @@ def _dates(df: DataFrame) -> DataFrame:
 def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of the dashboard refresh.
 
-    1. The batch's clean events are written as partitions (event_date, event_type, batch_id) of
-       the clean table with dynamic overwrite, so a replay of the batch replaces rather than
-       appends.
+    1. The batch's clean events are written as partitions (event_date, batch_id) of the clean
+       table with dynamic overwrite, so a replay of the batch replaces rather than appends. Rows
+       are first grouped by date (one file per date and batch, not one per date and task).
     2. Dates touched by the batch are recomputed from the clean table (partition-pruned) for the
        purchase-session and hourly tables, again by dynamic partition overwrite: orders only
        relate events within one hour, so other dates cannot change.
@@ -126,18 +126,19 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = batch.sparkSession
     clean = _dates(ecommerce_clean(batch)).withColumn("batch_id", F.lit(batch_id))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "event_type", "batch_id").parquet(f"{root}/ecommerce_clean"))
+    (clean.repartition("event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch_id").parquet(f"{root}/ecommerce_clean"))
     touched = [r[0] for r in clean.select("event_date").distinct().collect()]
     history = spark.read.parquet(f"{root}/ecommerce_clean")
     cond = F.col("event_date").isin([d for d in touched if d is not None])
     if None in touched:
         cond = cond | F.col("event_date").isNull()
     affected = history.where(cond).drop("batch_id", "event_date")
-    (_dates(hourly_brand(affected)).write.mode("overwrite")
+    (_dates(hourly_brand(affected)).repartition("event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
      .parquet(f"{root}/ecommerce_metrics_base"))
-    (_dates(purchase_session_counts(affected)).write.mode("overwrite")
+    (_dates(purchase_session_counts(affected)).repartition("event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
      .parquet(f"{root}/purchase_sessions"))
     update_brand_metrics(clean.where(F.col("event_type") == "purchase"), batch_id, root)
