@@ -87,3 +87,16 @@ def test_trip_amount_stream(spark, odd, scratch):
     trip_amounts_stream.daily_stats_stream(spark, f"{scratch}/in", f"{scratch}/s",
                                            f"{scratch}/c").awaitTermination()
     assert_same(spark.read.parquet(f"{scratch}/s"), odd, data_product.TRIP_AMOUNT_DAILY_STATS_SQL)
+
+
+def test_hourly_stream_with_lateness_bound(spark, odd, scratch):
+    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [0])
+    shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
+                                      lateness="1000 days").awaitTermination()
+    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [1])
+    shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
+                                      lateness="1000 days").awaitTermination()
+    # a bound far beyond the data's span drops nothing; unparseable times have no window
+    assert_same(spark.read.parquet(f"{scratch}/h"), odd,
+                "SELECT * FROM (" + shop.HOURLY_BRAND_METRICS_STREAM_SQL + ") s "
+                "WHERE event_hour IS NOT NULL")
