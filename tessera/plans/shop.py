@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (closed_range, decimal_sum, parse_utc_text, utc, utc_date,
                                        utc_hour)
-from tessera.operators.relational import with_global_max
 from tessera.operators.sampling import sample_n
 from tessera.sources.exports import export_jsonl
 from tessera.sources.stores import resolve_root, store_table
@@ -196,10 +195,13 @@ def window_sample(clean: DataFrame, lo=utc(2024, 1, 19), hi=utc(2024, 1, 21),
                   n: int = 2_000_000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows in window)`` clean events with ``lo <= event_hour <= hi``, drawn
     uniformly without replacement, each tagged with the latest ``event_hour`` of the whole
-    input (``max_hour``)."""
-    tagged = with_global_max(clean, "event_hour", "max_hour")
-    in_window = tagged.where(closed_range("event_hour", lo, hi)).drop("event_hour")
-    return sample_n(in_window, n, seed)
+    input (``max_hour``). One aggregation pass gives both the latest hour and the window's row
+    count; the sample then needs one more pass."""
+    in_range = closed_range("event_hour", lo, hi)
+    stats = clean.agg(F.max("event_hour").alias("mx"), F.count_if(in_range).alias("n")).first()
+    in_window = (clean.where(in_range).drop("event_hour")
+                 .withColumn("max_hour", F.lit(stats["mx"]).cast("timestamp")))
+    return sample_n(in_window, n, seed, total=stats["n"])
 
 
 def event_window_sample(spark: SparkSession, data_dir: str, n: int = 2_000_000,

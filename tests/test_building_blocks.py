@@ -57,3 +57,10 @@ def test_small_column_helpers(spark):
     assert rows[0].h is not None and rows[0].h.minute == 0 and rows[1].h is None
     assert [r.f for r in rows] == ["x", "unknown"]
     assert [r.p for r in rows] == ["[|1]", "[b|1]"]
+
+
+def test_with_global_max(spark):
+    from tessera.operators.relational import with_global_max
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 9)], "k long, v long")
+    got = with_global_max(df.where("k < 3"), "v", "mx").collect()
+    assert sorted((r.k, r.mx) for r in got) == [(1, 5), (2, 5)]
