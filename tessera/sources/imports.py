@@ -10,6 +10,7 @@ handles many files), never by opening every file on the driver.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -140,8 +141,7 @@ class LandedTable:
             return False
 
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(__import__("json").loads(
-            self.spark.read.text(self.schema_path).first()[0]))
+        return T.StructType.fromJson(json.loads(self.spark.read.text(self.schema_path).first()[0]))
 
     def create(self, schema: T.StructType | str) -> "LandedTable":
         """Create the table empty with ``schema`` (before any rows arrive)."""

@@ -40,7 +40,6 @@ def upsert_records(catalog, table: str, updates: DataFrame, key: list[str]) -> D
     ``updates`` (one record per key; the update wins). Creates the table when missing. The new
     version is written, then published, so readers switch only once it is complete. Keys are
     compared null-safely."""
-    from pyspark.sql import functions as F
     from tessera.operators.publish import Catalog
     assert isinstance(catalog, Catalog)
     fresh = updates.dropDuplicates(key)

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.documents import html_to_markdown
 from tessera.plans import filings

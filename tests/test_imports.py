@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.sources.imports import (LandedTable, SchemaMismatchError, normalize_column_names,
                                      resolve_types, schema_conflicts)
