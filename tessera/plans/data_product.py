@@ -33,6 +33,8 @@ OUTPUT_PORT = {
 INPUT_SCHEMA = ("tpep_pickup_datetime string, Tip_amount double, Tolls_amount double, "
                 "Total_amount double")
 REPORT_SCHEMA = "rule string, column_name string, observed string, passed boolean"
+RUN_LOG_SCHEMA = ("run_id string, author string, finished_at timestamp, published boolean, "
+                  "failed_rules string")
 DEFAULT_NOW = datetime(2024, 1, 31, 12, tzinfo=timezone.utc)
 NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
@@ -124,7 +126,8 @@ def run_data_product(spark: SparkSession, landing: str, root: str, run_id: str,
     """One scheduled run: import the landed files into the input table (each file once), compute
     the stats over the whole input table, write the candidate out of readers' sight, run every
     contract rule and the column check on it, and publish it as amountStatsTable only when all
-    pass. Returns one row per check with ``published``."""
+    pass. Every run, published or not, is recorded in ``run_log`` with its author and failed
+    rules. Returns one row per check with ``published``."""
     table = LandedTable(spark, f"{root}/input/tripsTable")
     if not table.exists():
         table.create(INPUT_SCHEMA)
@@ -140,6 +143,10 @@ def run_data_product(spark: SparkSession, landing: str, root: str, run_id: str,
     if published:
         catalog.commit([OUTPUT_PORT["name"]], run_id, message="daily trip stats",
                        properties={"run_id": run_id})
+    failed = ",".join(f"{r['rule']}:{r['column_name']}" for r in checks if not r["passed"])
+    spark.createDataFrame(
+        [(run_id, catalog.author, datetime.now(timezone.utc), published, failed or None)],
+        RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
     return spark.createDataFrame(
         [(run_id, r["rule"], r["column_name"], r["passed"], published) for r in checks],
         "run_id string, rule string, column_name string, passed boolean, published boolean")

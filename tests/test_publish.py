@@ -109,4 +109,7 @@ def test_data_product_run_publishes_only_on_success(spark, scratch):
     assert cat.read_version("amountStatsTable", "run2").count() == 3
     # a rerun imports no file twice
     data_product.run_data_product(spark, f"{scratch}/landing", f"{scratch}/dp", "run3")
+    runs = {r.run_id: r for r in spark.read.parquet(f"{scratch}/dp/run_log").collect()}
+    assert runs["run1"].published and not runs["run2"].published
+    assert "freshness" in runs["run2"].failed_rules and runs["run2"].author
     assert data_product.LandedTable(spark, f"{scratch}/dp/input/tripsTable").read().count() == 3
