@@ -100,3 +100,15 @@ def test_hourly_stream_with_lateness_bound(spark, odd, scratch):
     assert_same(spark.read.parquet(f"{scratch}/h"), odd,
                 "SELECT * FROM (" + shop.HOURLY_BRAND_METRICS_STREAM_SQL + ") s "
                 "WHERE event_hour IS NOT NULL")
+
+
+def test_ingest_batch_with_wrong_schema_adds_nothing(spark, odd, scratch):
+    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [0])
+    shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/c").awaitTermination()
+    before = spark.read.parquet(f"{scratch}/raw").count()
+    bad = spark.read.parquet(f"{odd}/shop_events.parquet").withColumn("price", F.col("price").cast("string"))
+    bad.coalesce(1).write.parquet(f"{scratch}/in/bad")
+    with pytest.raises(Exception):
+        shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw",
+                                  f"{scratch}/c").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/raw").count() == before
