@@ -1,5 +1,5 @@
-"""Exact-size uniform sampling and seeded splits, distributed (no row passes through one task
-beyond the rows being returned)."""
+"""Exact-size uniform sampling, distributed (no row passes through one task beyond the rows
+being returned)."""
 
 from __future__ import annotations
 
@@ -43,22 +43,3 @@ def sample_n(df: DataFrame, n: int, seed: int = 42, total: int | None = None) ->
                 .select("_rid"))
         candidates = candidates.join(bounded_broadcast(drop, max(excess, 1)), "_rid", "left_anti")
     return candidates.drop("_u", "_rid")
-
-
-def hash_split(df: DataFrame, key_cols: list[str], weights: tuple[float, ...],
-               seed: int = 42, col: str = "split") -> DataFrame:
-    """Adds ``col`` = index of the weight bucket that a seeded hash of the row falls in.
-
-    Independent of row order and partitioning. Repeated rows share a hash and so a bucket;
-    ``key_cols`` should identify a row where that matters.
-    """
-    from tessera.functions.columns import seeded_unit_hash
-    u = seeded_unit_hash(seed, *key_cols)
-    edges, acc = [], 0.0
-    for w in weights[:-1]:
-        acc += w
-        edges.append(acc)
-    expr = F.lit(len(weights) - 1)
-    for i in reversed(range(len(edges))):
-        expr = F.when(u < F.lit(edges[i]), F.lit(i)).otherwise(expr)
-    return df.withColumn(col, expr)

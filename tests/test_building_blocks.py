@@ -64,3 +64,12 @@ def test_with_global_max(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 9)], "k long, v long")
     got = with_global_max(df.where("k < 3"), "v", "mx").collect()
     assert sorted((r.k, r.mx) for r in got) == [(1, 5), (2, 5)]
+
+
+def test_row_count_check_and_money_rounding(spark):
+    from tessera.functions.columns import money_round
+    from tessera.operators.quality import expect_row_count
+    df = spark.createDataFrame([(1.005,), (2.675,), (-0.125,)], "x double")
+    assert [tuple(r)[2:] for r in expect_row_count(df, 3).collect()] == [(0, True)]
+    assert [tuple(r)[2:] for r in expect_row_count(df, 5).collect()] == [(2, False)]
+    assert [r[0] for r in df.select(money_round("x")).collect()] == [1.01, 2.68, -0.13]
