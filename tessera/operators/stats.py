@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import with_global_rank
+from tessera.session import ship_package
 
 
 def _present(c: str) -> Column:
@@ -44,6 +45,7 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Each task accumulates, with NumPy, the pairwise-complete counts, sums, sums of squares and
     cross products of mean-shifted values (plus minima and maxima, to recognise constants) and
     emits one small row per pair; the per-task rows are summed by a tiny aggregation."""
+    ship_package(df.sparkSession)
     k = len(cols)
     sel = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     means = sel.agg(*[F.avg(_present(f"c{i}")).alias(f"m{i}") for i in range(k)]).first()
@@ -156,6 +158,7 @@ def gaussian_kde(df: DataFrame, c: str, points: int = 200) -> DataFrame:
     kernel values at each grid point and emits ``points`` partial sums; a small aggregation adds
     them. No row-by-grid table is materialized."""
     spark = df.sparkSession
+    ship_package(spark)
     s = df.agg(F.count(c).alias("n"), F.stddev_samp(c).alias("sd"), F.min(c).alias("lo"),
                F.max(c).alias("hi")).first()
     n, sd, lo, hi = s["n"], s["sd"], s["lo"], s["hi"]

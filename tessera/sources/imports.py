@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 LEDGER_SCHEMA = "path string, import_id string, imported_at timestamp, rows bigint"
 FOOTER_SCHEMA = "path string, columns array<struct<name:string,type:string>>, error string"
 
@@ -86,6 +88,7 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
 def file_schemas(spark: SparkSession, paths: DataFrame) -> DataFrame:
     """One row per path: its columns (name, Spark simple type) from the Parquet footer, or an
     error when the file is not readable Parquet."""
+    ship_package(spark)
     return paths.select("path").mapInPandas(_read_footers, FOOTER_SCHEMA)
 
 
