@@ -113,3 +113,24 @@ def test_data_product_run_publishes_only_on_success(spark, scratch):
     assert runs["run1"].published and not runs["run2"].published
     assert "freshness" in runs["run2"].failed_rules and runs["run2"].author
     assert data_product.LandedTable(spark, f"{scratch}/dp/input/tripsTable").read().count() == 3
+
+
+def test_history_filters_and_time_travel_by_time(spark, scratch):
+    from datetime import datetime, timedelta, timezone
+    cat = Catalog(spark, scratch, author="ana")
+    t0 = datetime.now(timezone.utc)
+    cat.write_audit_publish(spark.createDataFrame([(1,)], "v long"), "t", publish_id="j1",
+                            message="first load", properties={"source": "a"})
+    cat.write_audit_publish(spark.createDataFrame([(2,)], "v long"), "t", publish_id="j2",
+                            message="second load", properties={"source": "b"})
+    later = datetime.now(timezone.utc) + timedelta(seconds=1)
+    assert cat.history("t", since=t0 - timedelta(seconds=1), until=later).count() == 2
+    assert cat.history("t", since=later).count() == 0
+    assert [r.seq for r in cat.history("t", predecessor=1).collect()] == [2]
+    assert [r.seq for r in cat.history("t", properties={"source": "a"}).collect()] == [1]
+    assert [r.seq for r in cat.history("t", job_id="j2").collect()] == [2]
+    assert [r.seq for r in cat.history("t", message="^first").collect()] == [1]
+    assert cat.history("t", author="nobody").count() == 0
+    assert cat.read_as_of("t", at=later).first().v == 2
+    with pytest.raises(LookupError):
+        cat.read_as_of("t", at=t0 - timedelta(days=1))
