@@ -62,3 +62,15 @@ def test_partitioned_write_is_idempotent(spark, sf001, scratch):
     assert again.count() == first == spark.read.parquet(f"{sf001}/fhv_trips.parquet").count()
     bad = again.where(F.col("pickup_date") != F.to_date(F.col("pickup_datetime"))).count()
     assert bad == 0
+
+
+def test_partitioned_table_prunes_by_date(spark, sf001, scratch):
+    from datetime import date
+    table = trips.trips_partitioned_write(spark, sf001, store=scratch)
+    one_day = table.where(F.col("pickup_date") == F.lit(date(2022, 12, 15)))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    expected = spark.read.parquet(f"{sf001}/fhv_trips.parquet").where(
+        (F.col("pickup_datetime") >= F.lit(utc(2022, 12, 15))) &
+        (F.col("pickup_datetime") < F.lit(utc(2022, 12, 16)))).count()
+    assert one_day.count() == expected
