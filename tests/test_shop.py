@@ -93,3 +93,12 @@ def test_category_summary_brute_force(spark, odd):
     assert {k: (v[0], v[1]) for k, v in got.items()} == \
         {k: (v[0] / 100, v[1]) for k, v in expect.items()}
     assert {v[2].astimezone(timezone.utc) for v in got.values()} <= {now}
+
+
+@pytest.mark.parametrize("job", [shop.daily_shop_kpis, shop.hourly_kpi_deltas,
+                                 shop.clean_events, shop.category_summary],
+                         ids=lambda f: f.__name__)
+def test_native_jobs_have_no_python_stage(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert python_node not in plan

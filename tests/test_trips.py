@@ -74,3 +74,10 @@ def test_partitioned_table_prunes_by_date(spark, sf001, scratch):
         (F.col("pickup_datetime") >= F.lit(utc(2022, 12, 15))) &
         (F.col("pickup_datetime") < F.lit(utc(2022, 12, 16)))).count()
     assert one_day.count() == expected
+
+
+@pytest.mark.parametrize("job", [trips.trips_zones_normalized, trips.zone_avg_waiting_times,
+                                 trips.trip_count_by_location], ids=lambda f: f.__name__)
+def test_trip_jobs_have_no_python_stage(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert not any(n in plan for n in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
