@@ -134,3 +134,16 @@ def test_history_filters_and_time_travel_by_time(spark, scratch):
     assert cat.read_as_of("t", at=later).first().v == 2
     with pytest.raises(LookupError):
         cat.read_as_of("t", at=t0 - timedelta(days=1))
+
+
+def test_as_of_with_appends(spark, scratch):
+    cat = Catalog(spark, scratch)
+    def rows(*v):
+        return spark.createDataFrame([(x,) for x in v], "v long")
+    cat.write_audit_publish(rows(1, 2), "t", publish_id="a")
+    cat.write_audit_publish(rows(3), "t", publish_id="b", mode="APPEND")
+    cat.write_audit_publish(rows(9), "t", publish_id="c")
+    cat.write_audit_publish(rows(10), "t", publish_id="d", mode="APPEND")
+    assert sorted(r.v for r in cat.read_as_of("t", 2).collect()) == [1, 2, 3]
+    assert sorted(r.v for r in cat.read_as_of("t", 3).collect()) == [9]
+    assert sorted(r.v for r in cat.read("t").collect()) == [9, 10]
