@@ -25,6 +25,7 @@ from tessera.session import ship_package
 
 LEDGER_SCHEMA = "path string, import_id string, imported_at timestamp, rows bigint"
 FOOTER_SCHEMA = "path string, columns array<struct<name:string,type:string>>, error string"
+OPEN_ERROR = "cannot open with Arrow: "
 
 
 class SchemaMismatchError(RuntimeError):
@@ -68,6 +69,10 @@ def _read_footers(batches):
         for path in batch["path"]:
             try:
                 fs, inner = pafs.FileSystem.from_uri(path)
+            except Exception as e:  # a filesystem Arrow cannot open here; Spark reads it later
+                out.append((path, None, f"{OPEN_ERROR}{type(e).__name__}: {e}"[:500]))
+                continue
+            try:
                 with fs.open_input_file(inner) as f:
                     schema = pq.read_schema(f)
                 cols = [{"name": n, "type": _arrow_to_spark(t)}
@@ -87,9 +92,28 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def file_schemas(spark: SparkSession, paths: DataFrame) -> DataFrame:
     """One row per path: its columns (name, Spark simple type) from the Parquet footer, or an
-    error when the file is not readable Parquet."""
+    error when the file is not readable Parquet.
+
+    Footers are read by tasks with Arrow. Files on a filesystem Arrow cannot open (for example
+    Hadoop-only URI schemes) have their schema read by Spark's own Parquet reader instead; only
+    those paths and their schemas pass through the driver."""
     ship_package(spark)
-    return paths.select("path").mapInPandas(_read_footers, FOOTER_SCHEMA)
+    scanned = paths.select("path").mapInPandas(_read_footers, FOOTER_SCHEMA)
+    unopened = [r["path"] for r in scanned.where(F.col("error").startswith(OPEN_ERROR))
+                .select("path").collect()]
+    if not unopened:
+        return scanned
+    rows = []
+    for path in unopened:
+        try:
+            fields = spark.read.parquet(path).schema.fields
+            rows.append((path, [{"name": f.name, "type": f.dataType.simpleString()}
+                                for f in fields], None))
+        except Exception as e:  # not Parquet after all
+            rows.append((path, None, f"{type(e).__name__}: {e}"[:500]))
+    resolved = spark.createDataFrame(rows, FOOTER_SCHEMA)
+    return scanned.where(~F.col("error").startswith(OPEN_ERROR) | F.col("error").isNull()
+                         ).unionByName(resolved)
 
 
 def schema_conflicts(spark: SparkSession, landing: str) -> DataFrame:

@@ -69,3 +69,14 @@ def test_unfinished_import_is_invisible(spark, scratch):
     # rows written by an import that stopped before recording its files
     spark.createDataFrame([(9, "lost", 9.0)], SCHEMA).write.parquet(f"{scratch}/t/import_id=idead")
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "x", 1.0)]
+
+
+def test_footers_fall_back_to_spark_for_unopenable_paths(spark, scratch):
+    from tessera.sources.imports import FOOTER_SCHEMA, OPEN_ERROR, _read_footers
+    import pandas as pd
+    _land(spark, f"{scratch}/in/a", [(1, "x", 1.0)])
+    out = next(_read_footers([pd.DataFrame({"path": ["nosuchscheme://bucket/file.parquet"]})]))
+    assert out["error"][0].startswith(OPEN_ERROR)
+    from tessera.sources.imports import file_schemas, list_files
+    got = file_schemas(spark, list_files(spark, f"{scratch}/in")).collect()
+    assert len(got) == 1 and got[0]["error"] is None and FOOTER_SCHEMA
