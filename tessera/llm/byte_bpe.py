@@ -41,19 +41,31 @@ _NEVER = 1 << 60
 class MergeTransducer:
     """Encodes words; states and steps are made on first use and dropped beyond ``max_steps``."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 200_000):
         self.ranks, self.max_steps = ranks, max_steps
-        self.begun = {t[:i] for t in ranks for i in range(1, len(t))}
         self.tokens = {rank: token for token, rank in ranks.items()}
+        # All beginnings of tokens, numbered: what a byte makes of one, its token, if it can grow.
+        self.longer, self.token_of, self.grows = {}, [None], [True]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                self.grows[node] = True
+                after = self.longer.get(node << 8 | byte)
+                if after is None:
+                    after = self.longer[node << 8 | byte] = len(self.token_of)
+                    self.token_of.append(None)
+                    self.grows.append(False)
+                node = after
+            self.token_of[node] = rank
         self.merged_alone = lru_cache(None)(self._merged_alone)
         self.edges = lru_cache(None)(self._edges)
         self._reset()
 
     def _reset(self) -> None:
-        # A state lists, for each open position, the bytes since it, the token before it and the
-        # tokens up to it that are not emitted yet.
-        start = ((b"", None, ()),)
-        self.states, self.numbers, self.steps = [start], {start: 0}, {}
+        # A state lists, for each open position, the beginning of a token read since it, the token
+        # before it and the tokens up to it that are not emitted yet.
+        start = ((0, None, ()),)
+        self.states, self.numbers, self.steps, self.apart = [start], {start: 0}, {}, {}
 
     def _merged_alone(self, token: bytes) -> list[bytes]:
         """The last two parts that merging leaves of a token's bytes before it joins them."""
@@ -96,38 +108,51 @@ class MergeTransducer:
             else:
                 j += 1
 
+    def _ending(self, state: int, byte: int) -> tuple[int, ...]:
+        """All tokens up to and with ``byte`` that are not emitted yet; the last one ends there."""
+        for node, last, pending in self.states[state]:
+            node = self.longer.get(node << 8 | byte)
+            if node and (token := self.token_of[node]) is not None:
+                good = self.apart.get((last, token))
+                if good is None:
+                    good = self.apart[last, token] = self._stays_apart(last, token)
+                if good:
+                    return (*pending, token)
+        raise ValueError("the ranks are not those of a byte-pair vocabulary")
+
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte`` and the tokens settled by it."""
-        still_open, ended = [], None
-        for since, last, pending in self.states[state]:
-            grown = since + bytes((byte,))
-            if grown in self.begun:
-                still_open.append((grown, last, pending))
-            token = self.ranks.get(grown)
-            if ended is None and token is not None and self._stays_apart(last, token):
-                ended = (b"", token, (*pending, token))
-        if ended is None:
-            raise ValueError("the ranks are not those of a byte-pair vocabulary")
-        after = [*still_open, ended]
-        shared = os.path.commonprefix([pending for _, _, pending in after])
-        after = tuple((since, last, pending[len(shared):]) for since, last, pending in after)
-        if after not in self.numbers:
-            self.numbers[after] = len(self.states)
+        ended, longer, grows = self._ending(state, byte), self.longer, self.grows
+        after, settled = [], len(ended)
+        for node, last, pending in self.states[state]:
+            node = longer.get(node << 8 | byte)
+            if node and grows[node]:
+                after.append((node, last, pending))
+                while pending[:settled] != ended[:settled]:
+                    settled -= 1
+        after.append((0, ended[-1], ended))
+        if settled:
+            after = [(node, last, pending[settled:]) for node, last, pending in after]
+        after = tuple(after)
+        number = self.numbers.setdefault(after, len(self.states))
+        if number == len(self.states):
             self.states.append(after)
-        return self.numbers[after], tuple(shared)
+        return number, ended[:settled]
 
     def encode_word(self, word: bytes) -> list[int]:
+        """Ids of a word of at least one byte. Its last byte needs no state after it."""
         if len(self.steps) > self.max_steps:
             self._reset()
         state, out, steps = 0, [], self.steps
-        for byte in word:
-            step = steps.get((state, byte))
+        for byte in word[:-1]:
+            step = steps.get(state << 8 | byte)
             if step is None:
-                step = steps[state, byte] = self._step(state, byte)
+                step = steps[state << 8 | byte] = self._step(state, byte)
             state, settled = step
             if settled:
                 out += settled
-        return [*out, *self.states[state][-1][2]]
+        out += self._ending(state, word[-1])
+        return out
 
 
 class Encoder(dict):
@@ -135,7 +160,7 @@ class Encoder(dict):
     emptied when it has more than ``most_pieces``."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 most_pieces: int = 300_000):
+                 most_pieces: int = 250_000):
         super().__init__()
         self.transducer, self.most_pieces = MergeTransducer(ranks), most_pieces
         self.pieces = regex.compile(pattern)

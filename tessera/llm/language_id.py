@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,18 +140,23 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 500, max_terms:
     return BackoffModel(langs, known, grams, np.concatenate(logs).astype(np.float32))
 
 
+def _model_loader(spark: SparkSession, model: BackoffModel | None):
+    """A function for tasks that returns the model, sent to each executor once."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(
+        None if model is None else (model.langs, model.words, model.grams, model.logs))
+    return lambda: None if shared.value is None else BackoffModel(*shared.value)
+
+
 def identify_languages(docs: DataFrame, model: BackoffModel | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` (posterior of the language, 0 to 1) for every row.
 
     Null and empty texts, texts without a letter and all texts without a model get ``und`` and 0."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(
-        None if model is None else (model.langs, model.words, model.grams, model.logs))
+    load = _model_loader(docs.sparkSession, model)
 
     def run(batches):
-        model = None if shared.value is None else BackoffModel(*shared.value)
+        model = load()
         for pdf in batches:
             found = [model.predict(t) if model and t else (UNKNOWN, 0.0) for t in pdf["text"]]
             yield pd.DataFrame({"id": pdf["id"], "lang_pred": [x for x, _ in found],
@@ -162,6 +168,22 @@ def identify_languages(docs: DataFrame, model: BackoffModel | None, id_col: str
             .withColumnRenamed("id", id_col))
 
 
+def keep_identified(docs: DataFrame, model: BackoffModel | None, text_col: str = "text",
+                    least_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a known language with at least
+    ``least_score``. Rows are dropped where they are read. Without a model all rows stay."""
+    load = _model_loader(docs.sparkSession, model)
+
+    def run(batches):
+        model = load()
+        for batch in batches:
+            scores = [model.predict(t)[1] if t else 0.0
+                      for t in batch.column(text_col).to_pylist()]
+            yield batch.filter(pa.array([s >= least_score for s in scores], pa.bool_()))
+
+    return docs if model is None else docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
