@@ -1,12 +1,13 @@
 """Near-duplicate documents by a grouped prefix join on word shingles, as components of links.
 
 Two documents link when the Jaccard similarity of their shingle sets is at least ``percent``. Under
-one order of all shingles, linked documents share one of their first few (the prefix). So:
+one order of all shingles, linked documents share some of their first few (the prefix). So:
 
 1. Copies with equal sets become one. Documents with the same prefix and size form a group.
-2. Shingles that many documents share come last in the order, so few documents meet in a prefix.
-3. Each prefix shingle ties its groups to the smallest of them, a star instead of all pairs; the
-   groups around one centre are the candidates. Both ends of any link lie around one centre.
+2. Shingles that many documents share come last in the order, so few groups meet in a prefix.
+3. Groups that meet in shingles of few groups are paired, and pairs are dropped whose sizes or number
+   of common prefix shingles rule out a link. A shingle of many groups ties them to the smallest of
+   them instead, a star in place of all pairs. Both ends of any link lie in a pair or around a centre.
 4. The candidates' texts are brought together and their sets compared exactly, all against all but
    as one matrix product inside a task. A crowded centre is split into blocks that meet in pairs, so
    that a task never holds more than a fixed number of shingles. Only a star of links leaves a task.
@@ -30,6 +31,8 @@ from tessera.sources.tables import read_table
 WIDTH = 5
 PERCENT = 80
 FREQUENT = 1 << 18
+FEW_GROUPS = 16
+BROADCAST_ROWS = 1_000_000
 BLOCK = 2_000_000
 LEAST_WEIGHT = 1000
 
@@ -97,13 +100,29 @@ def _lists(rows: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, kind)])))
 
 
-def _stars(rows: DataFrame) -> DataFrame:
-    """Pairs of a centre and a group that shares a prefix shingle with it."""
-    rare = rows.select(F.explode("rare").alias("shingle"), "grp").withColumn(
-        "centre", F.min("grp").over(Window.partitionBy("shingle")))
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(centre, grp)``: groups that may link, and groups tied to a centre they all share a
+    frequent shingle with."""
+    by_shingle = Window.partitionBy("shingle")
+    rare = (rows.select(F.explode("rare").alias("shingle"), "grp", "n")
+            .withColumns({"posted": F.count("*").over(by_shingle),
+                          "centre": F.min("grp").over(by_shingle),
+                          "last": F.max("grp").over(by_shingle)})
+            .where("centre != last").drop("last").distinct().checkpoint())
+    few = rare.where(F.col("posted") <= FEW_GROUPS)
+    a, b = (few.select("shingle", F.col("grp").alias(g), F.col("n").alias(n))
+            for g, n in (("centre", "n1"), ("grp", "n2")))
+    need = lambda n: F.ceil(percent * n / 100)
+    overlap = F.ceil(percent * (F.col("n1") + F.col("n2")) / (100 + percent))
+    # Beyond the prefixes, linked sets can share no more than what the larger of them has left.
+    pairs = (a.join(b, "shingle").where("centre < grp").groupBy("centre", "grp", "n1", "n2")
+             .agg(F.count("*").alias("common"))
+             .where((100 * F.least("n1", "n2") >= percent * F.greatest("n1", "n2"))
+                    & (F.col("common") + F.greatest(need(F.col("n1")), need(F.col("n2"))) - 1 >= overlap)))
     often = rows.select(F.explode("often").alias("shingle"), "grp")
     centres = often.groupBy("shingle").agg(F.min("grp").alias("centre"))  # at most FREQUENT rows
-    return (rare.select("centre", "grp")
+    return (pairs.select("centre", "grp")
+            .union(rare.where(F.col("posted") > FEW_GROUPS).select("centre", "grp"))
             .union(often.join(F.broadcast(centres), "shingle").select("centre", "grp"))
             .where("centre != grp").distinct())
 
@@ -146,7 +165,9 @@ def _verified(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     tasks = (members.join(crowds, "centre").withColumn("own", own)
              .select("centre", "id", "own", F.explode(others).alias("other"))
              .select("id", "centre", F.least("own", "other").alias("a"),
-                     F.greatest("own", "other").alias("b")))
+                     F.greatest("own", "other").alias("b")).checkpoint())
+    if tasks.count() <= BROADCAST_ROWS:  # else the texts are shuffled to their tasks' ids
+        tasks = F.broadcast(tasks)
     kind = texts.schema["id"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
@@ -197,7 +218,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = _prefixes(texts, frequent_shingles(texts), percent).checkpoint()
     sets = (rows.where("n > 0").groupBy("digest", "grp", "n").agg(F.min("id").alias("first")))
-    stars = _stars(rows)
+    stars = _candidates(rows, percent).checkpoint()
     around = stars.union(sets.select("grp", "grp")).union(stars.select("centre", "centre")).distinct()
     members = around.join(sets, "grp").select("centre", F.col("first").alias("id"), "n")
     roots = smallest_reachable(_verified(texts, members, percent))
