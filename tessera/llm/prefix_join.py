@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 80
-FREQUENT = 1 << 18
+FREQUENT = 1 << 19
 FEW_GROUPS = 16
 BROADCAST_ROWS = 1_000_000
 BLOCK = 2_000_000
@@ -51,12 +51,12 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> np.ndarray:
     def run(batches):
         for batch in batches:
             found, n = np.unique(shingle_sets(batch.column("text")).hashes, return_counts=True)
-            often = n > 3
+            often = n > 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     top = (texts.select("text").mapInArrow(run, "shingle long, n long")
-           .groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 12")
+           .groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 6")
            .orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
