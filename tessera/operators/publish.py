@@ -2,7 +2,8 @@
 
 A catalog is a folder with
 
-* ``tables/<table>/publish_id=<id>/``: the rows of each publish, written out of readers' sight;
+* ``tables/<table>/publish_id=<id>/attempt_id=<attempt>/``: the rows of each attempt at a publish,
+  written out of readers' sight; the log names the attempt that was published;
 * ``publish_log/``: an append-only log, one row per publish
   ``(table_name, seq, publish_id, mode, label, label_seq, published_at, author, message,
   properties)`` with ``mode`` ``REPLACE``, ``APPEND`` or ``LABEL``.
@@ -16,6 +17,7 @@ none. A failed candidate stays readable by its publish id. One writer per catalo
 from __future__ import annotations
 
 import getpass
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
@@ -46,6 +48,7 @@ class Catalog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.author = author or getpass.getuser()
+        self._attempts: dict[tuple[str, str], str] = {}
 
     # --- locations ----------------------------------------------------------------------------
     def table_dir(self, table: str) -> str:
@@ -78,10 +81,12 @@ class Catalog:
 
     # --- publishing ---------------------------------------------------------------------------
     def write_candidate(self, df: DataFrame, table: str, publish_id: str) -> DataFrame:
-        """Write rows under their publish id, invisible to readers until logged; a rerun of the
-        same publish id replaces them, so a retried run is harmless."""
-        path = self.version_dir(table, publish_id)
-        df.write.mode("overwrite").parquet(path)
+        """Write rows under their publish id, invisible to readers until logged. Every attempt has a
+        folder of its own, so a rerun never touches rows that readers already see."""
+        attempt = f"attempt_id={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.version_dir(table, publish_id)}/{attempt}"
+        df.write.parquet(path)
+        self._attempts[table, publish_id] = attempt
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_all(self, outputs: Mapping[str, DataFrame], publish_id: str | None = None,
@@ -109,8 +114,8 @@ class Catalog:
         seqs = self._next_seqs(list(tables))
         stamp = now or datetime.now(timezone.utc)
         props = {"job_id": publish_id, **(properties or {})}
-        self._append_log([(t, seqs[t], publish_id, mode, None, None, stamp, self.author,
-                           message, props) for t in tables])
+        self._append_log([(t, seqs[t], publish_id, mode, None, None, stamp, self.author, message,
+                           {**props, "attempt": self._attempts[t, publish_id]}) for t in tables])
         return publish_id
 
     def write_audit_publish(self, df: DataFrame, table: str, publish_id: str | None = None,
@@ -139,24 +144,32 @@ class Catalog:
     def visible_ids(self, table: str, seq: int | None = None,
                     at: datetime | None = None) -> list[str]:
         """Publish ids visible as of ``seq`` (or time ``at``): last REPLACE plus later APPENDs."""
+        return [r["publish_id"] for r in self._visible(table, seq, at)]
+
+    def _visible(self, table: str, seq: int | None, at: datetime | None) -> list:
         log = self.log().where((F.col("table_name") == table) & (F.col("mode") != "LABEL"))
         if seq is not None:
             log = log.where(F.col("seq") <= seq)
         if at is not None:
             log = log.where(F.col("published_at") <= F.lit(at))
-        rows = log.select("seq", "publish_id", "mode").orderBy("seq").collect()
+        rows = log.select("seq", "publish_id", "mode", F.col("properties")["attempt"].alias(
+            "attempt")).orderBy("seq").collect()
         last_replace = max((i for i, r in enumerate(rows) if r["mode"] == "REPLACE"), default=None)
         if last_replace is None:
             raise LookupError(f"{table} has no published version at that point")
-        return [r["publish_id"] for r in rows[last_replace:]]
+        return rows[last_replace:]
 
     def read_version(self, table: str, publish_id: str) -> DataFrame:
-        """Rows written under one publish id, published or not (for inspection)."""
-        return self.spark.read.parquet(self.version_dir(table, publish_id))
+        """Rows of the latest attempt under one publish id, published or not (for inspection)."""
+        attempts = self.spark.read.parquet(self.version_dir(table, publish_id))
+        latest = attempts.agg(F.max("attempt_id")).first()[0]
+        return attempts.where(F.col("attempt_id") == latest).drop("attempt_id")
 
     def read_as_of(self, table: str, seq: int | None = None, at: datetime | None = None) -> DataFrame:
-        ids = self.visible_ids(table, seq, at)
-        dfs = [self.read_version(table, pid) for pid in dict.fromkeys(ids)]
+        # of a publish id that was logged again, the last attempt counts
+        attempts = {r["publish_id"]: r["attempt"] for r in self._visible(table, seq, at)}
+        dfs = [self.spark.read.parquet(f"{self.version_dir(table, pid)}/{attempt}")
+               for pid, attempt in attempts.items()]
         out = dfs[0]
         for d in dfs[1:]:
             out = out.unionByName(d)

@@ -16,8 +16,6 @@ from tessera.plans import trips as trip_jobs
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
 
-MONTHS = [(2022, 12), (2023, 1), (2023, 2), (2023, 3)]
-
 
 def fresh_catalog(spark: SparkSession, store: str | None, name: str) -> Catalog:
     return Catalog(spark, f"{resolve_root(spark, store)}/catalogs/{name}-{uuid.uuid4().hex[:8]}")
@@ -100,7 +98,7 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str, store: str | None
 # --- monthly pickups history -------------------------------------------------------------------
 
 def build_monthly_history(spark: SparkSession, data_dir: str, store: str | None = None) -> Catalog:
-    """monthly_pickups: one REPLACE per month (seq 1-4), a LABEL 'baseline' naming seq 2 (seq 5),
+    """monthly_pickups: one REPLACE per pickup month in the trips, a LABEL 'baseline' naming seq 2,
     then a run whose audit fails and logs nothing."""
     catalog = fresh_catalog(spark, store, "monthly_pickups")
     fhv = read_table(spark, data_dir, "fhv_trips")
@@ -110,7 +108,8 @@ def build_monthly_history(spark: SparkSession, data_dir: str, store: str | None
               .agg(F.count(F.lit(1)).alias("trip_count")))
     # one aggregation for all months, written once so each publish reads a small table
     staged = store_table(counts, catalog.root, "staging/monthly_counts")
-    for i, (y, m) in enumerate(MONTHS, start=1):
+    months = staged.where("month IS NOT NULL").select("year", "month").distinct().orderBy("year", "month")
+    for y, m in months.collect():
         month_rows = staged.where((F.col("year") == y) & (F.col("month") == m)).select(
             "PULocationID", "trip_count")
         catalog.write_audit_publish(month_rows, "monthly_pickups", publish_id=f"m{y}{m:02d}",
@@ -138,7 +137,7 @@ def read_labelled(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def revert_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Revert monthly_pickups to label 'baseline' (a new REPLACE, seq 6) and read the latest."""
+    """Revert monthly_pickups to label 'baseline' (a new REPLACE) and read the latest."""
     catalog = build_monthly_history(spark, data_dir, store)
     catalog.revert("monthly_pickups", label="baseline")
     return catalog.read("monthly_pickups")

@@ -122,14 +122,18 @@ def brand_counts(matches: DataFrame, k: int = 10) -> DataFrame:
     return rank_rows(counts, [F.desc("count"), F.asc_nulls_last("left_brand")], limit=k)
 
 
+CATALOG_CSV = ("`ID` bigint, `Title` string, `Category` string, `Brand` string, `Model No` string, "
+               "`Price` double")
+
+
 def read_catalog_csvs(spark: SparkSession, left_path: str, right_path: str,
                       store: str | None = None) -> DataFrame:
-    """Load the two catalogs delivered as CSV (header, quoted fields, inferred types, names
+    """Load the two catalogs delivered as CSV (header, quoted fields, names
     normalized), store each as Parquet, and return both tagged by source."""
     root = resolve_root(spark, store)
     out = None
     for source, path in (("left", left_path), ("right", right_path)):
-        df = ingest_csv(spark, path)
+        df = ingest_csv(spark, path, CATALOG_CSV)
         typed = df.select(F.col("id").cast("bigint").alias("id"),
                           F.col("title").cast("string").alias("title"),
                           F.col("category").cast("string").alias("category"),

@@ -47,9 +47,10 @@ def tip_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(df: DataFrame, seed: int = 42) -> DataFrame:
-    """Adds ``split`` (0 train, 1 validation, 2 test) from a seeded 64-bit hash of the row's
-    values: repeatable, and independent of row order and partitioning."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    """Adds ``split`` (0 train, 1 validation, 2 test) from a seeded 64-bit hash of the row's values as
+    delivered. Standardized features are left out: their last digits depend on the order of
+    summation, and the split must not depend on row order or partitioning."""
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns if c not in FEATURES])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     return df.withColumn("split", F.when(u < SPLIT_WEIGHTS[0], 0)
                          .when(u < SPLIT_WEIGHTS[0] + SPLIT_WEIGHTS[1], 1).otherwise(2))

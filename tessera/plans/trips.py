@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (closed_range, greater, minutes_between, time_range, utc,
                                        utc_date)
-from tessera.operators.quality import (all_unique, flagged, gate, no_nulls, run_checks,
+from tessera.operators.quality import (Check, all_unique, flagged, gate, no_nulls, run_checks,
                                        with_orphan_flag)
 from tessera.operators.relational import lookup
 from tessera.sources.exports import export_parquet
@@ -140,13 +140,18 @@ def zone_avg_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_waiting_times_checked(spark: SparkSession, data_dir: str, store: str | None = None,
                                on_fail: str = "raise") -> DataFrame:
-    """Whole waiting-time job: a no-null check on ``on_scene_datetime`` gates storing the zone
+    """Whole waiting-time job: a no-null check on ``on_scene_datetime``, over the trips after the zone
+    lookup, gates storing the zone
     averages as ``zone_avg_waiting_times``. A failed check raises (``on_fail='raise'``) before
     anything is stored; with ``'warn'`` the report is returned and nothing is stored."""
     trips = december_trips(spark, data_dir)
-    report = gate(run_checks(trips, [no_nulls("on_scene_datetime")]), on_fail)
+    zones = zones_table(spark, data_dir)
+    missing = trips.groupBy("PULocationID").agg(
+        F.count_if(F.col("on_scene_datetime").isNull()).alias("missing"))
+    report = gate(run_checks(lookup(missing, zones, "PULocationID", "LocationID"), [
+        Check("no_nulls", "on_scene_datetime", F.coalesce(F.sum("missing"), F.lit(0)))]), on_fail)
     if all(r["passed"] for r in report.collect()):
-        store_table(zone_avg_waiting(trips, zones_table(spark, data_dir)),
+        store_table(zone_avg_waiting(trips, zones),
                     resolve_root(spark, store), "zone_avg_waiting_times")
     return report
 
@@ -175,11 +180,12 @@ def trip_quality(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trip_report.unionByName(zone_report)
 
 
-def trip_quality_report(spark: SparkSession, data_dir: str, on_fail: str = "warn") -> DataFrame:
-    """The quality report over the whole trips and zones tables; ``on_fail='raise'`` fails the
-    job (after computing the report) when any check fails."""
+def trip_quality_report(spark: SparkSession, data_dir: str, on_fail: str = "warn",
+                        store: str | None = None) -> DataFrame:
+    """The quality report over the whole trips and zones tables, stored as ``trip_quality_report``;
+    ``on_fail='raise'`` then fails the job when any check fails."""
     report = trip_quality(read_table(spark, data_dir, "fhv_trips"), zones_table(spark, data_dir))
-    return gate(report, on_fail)
+    return gate(store_table(report, resolve_root(spark, store), "trip_quality_report"), on_fail)
 
 
 # --- stored and exported trips ------------------------------------------------------------------
@@ -261,7 +267,7 @@ ZONE_WAITING_CHECK_SQL = """
 SELECT 'no_nulls' AS check_name, 'on_scene_datetime' AS column_name,
        count(*) FILTER (WHERE on_scene_datetime IS NULL) AS observed,
        count(*) FILTER (WHERE on_scene_datetime IS NULL) = 0 AS passed
-FROM fhv_trips
+FROM fhv_trips LEFT JOIN taxi_zones ON PULocationID = LocationID
 WHERE pickup_datetime >= TIMESTAMPTZ '2022-12-01 05:00:00+00'
   AND pickup_datetime < TIMESTAMPTZ '2023-01-01 05:00:00+00'
 """

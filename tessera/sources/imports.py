@@ -248,10 +248,11 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """CSV with a header, quoted fields holding commas, quotes (doubled) or line breaks, and
-    types inferred unless ``schema`` is given; column names normalized."""
+    types inferred unless ``schema`` is given, whose names must then be those of the header; column
+    names normalized. Inference takes ``0012`` for a number: declare such columns as text."""
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("quote", '"'))
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    reader = reader.schema(schema).option("enforceSchema", False) if schema else reader.option("inferSchema", True)
     return normalize_column_names(reader.csv(path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,48 @@ def resolve_root(spark: SparkSession, root: str | None) -> str:
     return (root or store_root(spark)).rstrip("/")
 
 
+def switch_folder(spark: SparkSession, written: str, path: str) -> None:
+    """Put the complete folder ``written`` in the place of ``path``. What was there moves to
+    ``.superseded`` beside it and is kept; if the switch fails, it moves back."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    new, target = make(written), make(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    old = None
+    if fs.exists(target):
+        fs.mkdirs(make(target.getParent(), ".superseded"))
+        old = make(target.getParent(), f".superseded/{target.getName()}-{uuid.uuid4().hex}")
+        if not fs.rename(target, old):
+            raise OSError(f"{path} could not be moved aside")
+    if not fs.rename(new, target):
+        if old is not None:
+            fs.rename(old, target)
+        raise OSError(f"{written} could not take the place of {path}")
+
+
 def store_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
                 max_records_per_file: int | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``root/name`` replacing what was there (``mode='append'`` adds to it), and
     return the stored table.
 
-    The write is one Spark job; a failed task is retried by Spark, and the commit protocol makes
+    A replacing write goes to a new folder that takes the table's place once it is complete, so a
+    failed write leaves the old table as it was. The write is one Spark job; a failed task is retried by Spark, and the commit protocol makes
     only completed files visible. No repartition is forced: each task writes its own files, so
     the write is as parallel as the input.
     """
     path = f"{root}/{name}"
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    writer = df.write.mode(mode)
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    if mode == "append":
+        writer.parquet(path)
+    else:
+        parent, _, last = path.rpartition("/")
+        writer.parquet(written := f"{parent}/.{last}-{uuid.uuid4().hex}")
+        switch_folder(df.sparkSession, written, path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path)
 

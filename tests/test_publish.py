@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.publish import Catalog, PublishError
 from tessera.plans import data_product, history
+from tessera.sources.stores import store_table
 from tests.sqlcheck import assert_same
 
 
@@ -147,3 +148,33 @@ def test_as_of_with_appends(spark, scratch):
     assert sorted(r.v for r in cat.read_as_of("t", 2).collect()) == [1, 2, 3]
     assert sorted(r.v for r in cat.read_as_of("t", 3).collect()) == [9]
     assert sorted(r.v for r in cat.read("t").collect()) == [9, 10]
+
+
+def test_failed_rerun_leaves_the_published_rows(spark, scratch):
+    cat = Catalog(spark, f"{scratch}/cat", author="tester")
+    cat.write_audit_publish(spark.range(3), "t", publish_id="r1")
+    with pytest.raises(PublishError):
+        cat.write_audit_publish(spark.range(100, 107), "t", publish_id="r1",
+                                audits=[history.fail_when("id", F.lit(True))])
+    assert sorted(r.id for r in Catalog(spark, cat.root).read("t").collect()) == [0, 1, 2]
+    assert cat.read_version("t", "r1").count() == 7
+
+
+def test_failed_replace_leaves_the_old_table(spark, scratch):
+    store_table(spark.range(3), scratch, "t")
+    with pytest.raises(Exception):
+        store_table(spark.range(5).select(F.raise_error(F.lit("made-up failure")).alias("id")),
+                    scratch, "t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3
+    again = store_table(spark.read.parquet(f"{scratch}/t").where("id > 0"), scratch, "t")
+    assert sorted(r.id for r in again.collect()) == [1, 2]
+
+
+def test_history_has_every_month_of_the_trips(spark, scratch):
+    rows = [(1, f"2023-0{m}-10 12:00:00") for m in (1, 2, 3, 4, 5)]
+    (spark.createDataFrame(rows, "PULocationID long, t string")
+     .select("PULocationID", F.to_timestamp("t").alias("pickup_datetime"))
+     .write.parquet(f"{scratch}/fhv_trips.parquet"))
+    log = history.build_monthly_history(spark, scratch, f"{scratch}/store").history("monthly_pickups")
+    assert [r.message for r in log.collect() if r.mode == "REPLACE"] == [
+        f"pickups 2023-0{m}" for m in (5, 4, 3, 2, 1)]

@@ -75,3 +75,13 @@ def test_global_rank_is_dense_and_ordered(spark):
     got = rank_rows(df, [F.desc("v")]).collect()
     assert sorted(r["rank"] for r in got) == list(range(1, 5001))
     assert all(r.v == 5000 - r["rank"] for r in got)
+
+
+def test_split_does_not_depend_on_partitioning(spark, sf001):
+    from tessera.plans.tips import split_rows, training_dataset
+    from tessera.sources.tables import read_table
+    trips = read_table(spark, sf001, "fhv_trips")
+    one, many = (sorted((r.pickup_datetime, r.tips, r.split) for r in split_rows(
+        training_dataset(trips.repartition(n))).select("pickup_datetime", "tips", "split").collect())
+        for n in (1, 13))
+    assert one == many
