@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 REPORT_SCHEMA = "check_name string, column_name string, observed bigint, passed boolean"
 
@@ -58,16 +57,14 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def with_orphan_flag(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, flag_col: str,
-                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_orphan_flag(fact: DataFrame, key: str, dim: DataFrame, dim_key: str, flag_col: str
+                     ) -> DataFrame:
     """Adds ``flag_col``: true when the fact row's ``key`` matches no ``dim_key`` value.
 
-    The distinct dimension keys are looked up without multiplying fact rows, broadcast when
-    their count is within ``max_rows``."""
+    The distinct dimension keys are looked up without multiplying fact rows."""
     keys = dim.select(F.col(dim_key).alias(f"_k_{flag_col}")).where(
         F.col(f"_k_{flag_col}").isNotNull()).distinct()
-    joined = fact.join(bounded_broadcast(keys, max_rows),
-                       fact[key] == F.col(f"_k_{flag_col}"), "left")
+    joined = fact.join(keys, fact[key] == F.col(f"_k_{flag_col}"), "left")
     return joined.withColumn(flag_col, F.col(f"_k_{flag_col}").isNull()).drop(f"_k_{flag_col}")
 
 

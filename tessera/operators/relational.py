@@ -7,24 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task without a shuffle join.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged so the
-    planner uses a shuffle join. The bound is checked with a count (a cheap scan of a small
-    table); the count stops early once the bound is passed."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left lookup: every fact row kept once per matching dimension row (nulls where none match);
-    the dimension key column is dropped."""
-    cond = fact[fact_key] == dim[dim_key]
-    return fact.join(bounded_broadcast(dim, max_rows), cond, "left").drop(dim[dim_key])
+    the dimension key column is dropped. Spark broadcasts the dimension if its bytes are within
+    ``spark.sql.autoBroadcastJoinThreshold``, else both sides are shuffled by key."""
+    return fact.join(dim, fact[fact_key] == dim[dim_key], "left").drop(dim[dim_key])
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",

@@ -8,8 +8,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import bounded_broadcast
-
 
 def sample_n(df: DataFrame, n: int, seed: int = 42, total: int | None = None) -> DataFrame:
     """Exactly ``min(n, count)`` rows of ``df`` drawn uniformly without replacement.
@@ -17,7 +15,7 @@ def sample_n(df: DataFrame, n: int, seed: int = 42, total: int | None = None) ->
     Every row gets an independent uniform key from ``rand(seed)`` (repeatable for the same input
     partitioning). Rows under a threshold a few standard deviations above ``n / count`` are kept
     and checkpointed to the session's shared checkpoint folder; the count and the removal of the
-    small excess over ``n`` (the largest keys, dropped with a broadcast anti join) then work on
+    small excess over ``n`` (the largest keys, dropped with an anti join) then work on
     that checkpoint. The input is scanned twice (once when ``total`` is given by the caller).
     Repeated input rows are distinct rows: each carries its own key and id.
     """
@@ -41,5 +39,5 @@ def sample_n(df: DataFrame, n: int, seed: int = 42, total: int | None = None) ->
     if excess > 0:
         drop = (candidates.orderBy(F.desc("_u"), F.desc("_rid")).limit(excess)
                 .select("_rid"))
-        candidates = candidates.join(bounded_broadcast(drop, max(excess, 1)), "_rid", "left_anti")
+        candidates = candidates.join(drop, "_rid", "left_anti")
     return candidates.drop("_u", "_rid")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (first_segment, or_empty, parse_yes_no, price_range,
                                        seeded_unit_hash, valid_price)
 from tessera.operators.inference import BackendFactory, infer_and_store
-from tessera.operators.relational import bounded_broadcast, rank_rows, top_k_per_group
+from tessera.operators.relational import rank_rows, top_k_per_group
 from tessera.sources.imports import ingest_csv
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
@@ -63,13 +63,11 @@ def balanced_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame, max_k: i
                    seed: int = 42) -> DataFrame:
     """Up to ``max_k`` pairs of each label chosen by a seeded hash, then kept only where both
     products were serialized. The choice is a per-label top-k (each task sends at most ``max_k``
-    rows per label to the final step), and the at most ``2 * max_k`` chosen pairs are broadcast
-    to the catalog joins."""
+    rows per label to the final step), so few pairs meet the catalogs."""
     h = seeded_unit_hash(seed, "ltable_id", "rtable_id")
     chosen = top_k_per_group(pairs.withColumn("_h", h), ["label"],
                              [F.col("_h"), F.col("ltable_id"), F.col("rtable_id")], max_k,
                              "_rank").drop("_h", "_rank")
-    chosen = bounded_broadcast(chosen, 2 * max_k)
     lt = left.select(F.col("id").alias("ltable_id"), F.col("serialized_product").alias(
         "left_product"), F.col("brand").alias("left_brand"))
     rt = right.select(F.col("id").alias("rtable_id"), F.col("serialized_product").alias(

@@ -26,6 +26,8 @@ from tessera.session import ship_package
 LEDGER_SCHEMA = "path string, import_id string, imported_at timestamp, rows bigint"
 FOOTER_SCHEMA = "path string, columns array<struct<name:string,type:string>>, error string"
 OPEN_ERROR = "cannot open with Arrow: "
+# URI schemes of Hadoop file systems, and the scheme Arrow has for the same store
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class SchemaMismatchError(RuntimeError):
@@ -61,6 +63,12 @@ def _arrow_to_spark(t) -> str:
     return str(t)
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` with a scheme that Arrow knows where the store has two names."""
+    scheme, mark, rest = path.partition("://")
+    return ARROW_SCHEMES.get(scheme, scheme) + mark + rest
+
+
 def _read_footers(batches):
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
@@ -68,7 +76,7 @@ def _read_footers(batches):
         out = []
         for path in batch["path"]:
             try:
-                fs, inner = pafs.FileSystem.from_uri(path)
+                fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
             except Exception as e:  # a filesystem Arrow cannot open here; Spark reads it later
                 out.append((path, None, f"{OPEN_ERROR}{type(e).__name__}: {e}"[:500]))
                 continue
@@ -116,10 +124,28 @@ def file_schemas(spark: SparkSession, paths: DataFrame) -> DataFrame:
                          ).unionByName(resolved)
 
 
-def schema_conflicts(spark: SparkSession, landing: str) -> DataFrame:
-    """Columns whose type differs between landed files, with the sorted distinct types."""
-    readable = file_schemas(spark, list_files(spark, landing)).where(F.col("error").isNull())
-    cols = readable.select(F.explode("columns").alias("c")).select("c.name", "c.type")
+def unreadable_files(spark: SparkSession, landing: str) -> DataFrame:
+    """``path`` and ``error`` of the files under ``landing`` that are not readable Parquet: those
+    that best effort skips."""
+    return file_schemas(spark, list_files(spark, landing)).where(F.col("error").isNotNull()).select(
+        "path", "error")
+
+
+def _readable(footers: DataFrame, best_effort: bool) -> DataFrame:
+    """The footers that could be read; any other raises unless ``best_effort``."""
+    if not best_effort:
+        bad = footers.where(F.col("error").isNotNull()).select("path").limit(20).collect()
+        if bad:
+            raise SchemaMismatchError(f"unreadable files, such as {[r['path'] for r in bad]}")
+    return footers.where(F.col("error").isNull())
+
+
+def schema_conflicts(spark: SparkSession, landing: str, best_effort: bool = False) -> DataFrame:
+    """Columns whose type differs between landed files, with the sorted distinct types.
+
+    An unreadable file raises; with ``best_effort`` it is skipped (see ``unreadable_files``)."""
+    cols = _readable(file_schemas(spark, list_files(spark, landing)), best_effort)
+    cols = cols.select(F.explode("columns").alias("c")).select("c.name", "c.type")
     return (cols.groupBy(F.col("name").alias("column_name"))
             .agg(F.sort_array(F.collect_set("type")).alias("file_types"))
             .where(F.size("file_types") > 1))
@@ -129,10 +155,20 @@ def _signature(cols) -> tuple:
     return tuple((c["name"], c["type"]) for c in cols)
 
 
-def read_resolved(spark: SparkSession, footers: list, target: T.StructType) -> DataFrame:
+def _converted(name: str, target: T.DataType, best_effort: bool):
+    value = F.col(name).try_cast(target)
+    if best_effort:
+        return value
+    text = F.concat(F.lit(f"{name} holds a value that is no {target.simpleString()}: "),
+                    F.col(name).cast("string"))
+    return F.when(F.col(name).isNotNull() & value.isNull(), F.raise_error(text)).otherwise(value)
+
+
+def read_resolved(spark: SparkSession, footers: list, target: T.StructType,
+                  best_effort: bool = True) -> DataFrame:
     """Read files grouped by identical schema and bring every group to ``target``: columns cast
-    with ``try_cast`` (a value that does not convert is null), missing ones null, extra ones
-    dropped. ``footers`` rows carry (path, columns)."""
+    (a value that does not convert is null with ``best_effort``, else it fails the job), missing
+    ones null, extra ones dropped. ``footers`` rows carry (path, columns)."""
     groups: dict[tuple, list[str]] = {}
     for r in footers:
         groups.setdefault(_signature(r["columns"]), []).append(r["path"])
@@ -141,7 +177,7 @@ def read_resolved(spark: SparkSession, footers: list, target: T.StructType) -> D
         present = dict(sig)
         schema = ", ".join(f"`{n}` {t}" for n, t in sig)
         df = spark.read.schema(schema).parquet(*paths)
-        cols = [(F.col(f.name).try_cast(f.dataType) if present[f.name] != f.dataType.simpleString()
+        cols = [(_converted(f.name, f.dataType, best_effort) if present[f.name] != f.dataType.simpleString()
                  else F.col(f.name)).alias(f.name) if f.name in present
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
         df = df.select(*cols)
@@ -178,12 +214,13 @@ class LandedTable:
             "overwrite").text(self.schema_path)
         return self
 
-    def create_from_files(self, landing: str) -> "LandedTable":
-        """Create the table from the schema shared by the landed files; fails if they differ."""
-        footers = file_schemas(self.spark, list_files(self.spark, landing)).where(
-            F.col("error").isNull()).select("columns").distinct().collect()
+    def create_from_files(self, landing: str, best_effort: bool = False) -> "LandedTable":
+        """Create the table from the schema shared by the landed files; fails if they differ or one
+        cannot be read. ``best_effort`` skips unreadable files (see ``unreadable_files``)."""
+        footers = _readable(file_schemas(self.spark, list_files(self.spark, landing)), best_effort
+                            ).select("columns").distinct().limit(20).collect()
         if len(footers) != 1:
-            raise SchemaMismatchError(f"landed files have {len(footers)} different schemas")
+            raise SchemaMismatchError(f"landed files have {len(footers)} or more different schemas")
         ddl = ", ".join(f"`{c['name']}` {c['type']}" for c in footers[0]["columns"])
         return self.create(ddl)
 
@@ -252,15 +289,18 @@ def ingest_csv(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     names normalized. Inference takes ``0012`` for a number: declare such columns as text."""
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("quote", '"'))
-    reader = reader.schema(schema).option("enforceSchema", False) if schema else reader.option("inferSchema", True)
+    reader = (reader.schema(schema).option("enforceSchema", False) if schema
+              else reader.option("inferSchema", True))
     return normalize_column_names(reader.csv(path))
 
 
-def resolve_types(spark: SparkSession, landing: str, types: Mapping[str, str] | T.StructType
-                  ) -> DataFrame:
-    """Read every readable landed file into one table with the chosen types."""
+def resolve_types(spark: SparkSession, landing: str, types: Mapping[str, str] | T.StructType,
+                  best_effort: bool = False) -> DataFrame:
+    """Read the landed files into one table with the chosen types.
+
+    A file that cannot be read or a value that does not convert raises. With ``best_effort`` such
+    files are skipped (``unreadable_files`` names them) and such values are null."""
     target = types if isinstance(types, T.StructType) else spark.createDataFrame(
         [], ", ".join(f"`{k}` {v}" for k, v in types.items())).schema
-    footers = file_schemas(spark, list_files(spark, landing)).where(
-        F.col("error").isNull()).collect()
-    return read_resolved(spark, footers, target)
+    footers = _readable(file_schemas(spark, list_files(spark, landing)), best_effort).collect()
+    return read_resolved(spark, footers, target, best_effort)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tessera.session import store_root
 
@@ -32,14 +33,23 @@ def switch_folder(spark: SparkSession, written: str, path: str) -> None:
         raise OSError(f"{written} could not take the place of {path}")
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, which takes its place once it is complete:
+    a failed write leaves what readers see as it was."""
+    path = path.rstrip("/")
+    last = path.rpartition("/")[2]
+    write(written := f"{path[:len(path) - len(last)]}.{last}-{uuid.uuid4().hex}")
+    switch_folder(spark, written, path)
+
+
 def store_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
                 max_records_per_file: int | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``root/name`` replacing what was there (``mode='append'`` adds to it), and
     return the stored table.
 
     A replacing write goes to a new folder that takes the table's place once it is complete, so a
-    failed write leaves the old table as it was. The write is one Spark job; a failed task is retried by Spark, and the commit protocol makes
-    only completed files visible. No repartition is forced: each task writes its own files, so
+    failed write leaves the old table as it was. The write is one Spark job; a failed task is retried
+    by Spark, and the commit protocol makes only completed files visible. No repartition is forced: each task writes its own files, so
     the write is as parallel as the input.
     """
     path = f"{root}/{name}"
@@ -53,21 +63,26 @@ def store_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str]
     if mode == "append":
         writer.parquet(path)
     else:
-        parent, _, last = path.rpartition("/")
-        writer.parquet(written := f"{parent}/.{last}-{uuid.uuid4().hex}")
-        switch_folder(df.sparkSession, written, path)
+        replace_folder(df.sparkSession, path, writer.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path)
 
 
-def upsert_records(catalog, table: str, updates: DataFrame, key: list[str]) -> DataFrame:
+def upsert_records(catalog, table: str, updates: DataFrame, key: list[str],
+                   order_by: Sequence[Column] = ()) -> DataFrame:
     """New version of ``table`` in ``catalog``: its records whose key is not in ``updates``, plus
-    ``updates`` (one record per key; the update wins). Creates the table when missing. The new
+    ``updates`` (one record per key; the update wins). Of several updates to a key the first in
+    ``order_by`` counts, such as ``[F.desc("changed_at")]``; without it they should be equal, for any
+    of them may be kept. Creates the table when missing. The new
     version is written, then published, so readers switch only once it is complete. Keys are
     compared null-safely."""
     from tessera.operators.publish import Catalog
     assert isinstance(catalog, Catalog)
-    fresh = updates.dropDuplicates(key)
+    if order_by:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+        fresh = updates.withColumn("_place", place).where("_place = 1").drop("_place")
+    else:
+        fresh = updates.dropDuplicates(key)
     try:
         current = catalog.read(table).dropDuplicates(key)
     except LookupError:

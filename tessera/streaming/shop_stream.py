@@ -2,107 +2,165 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import parse_utc_text, utc_date, utc_hour
+from tessera.operators.quality import Check, gate, run_checks
 from tessera.plans.shop import (RAW_SCHEMA, ecommerce_clean, hourly_brand,
                                 purchase_session_counts)
+from tessera.sources.imports import SchemaMismatchError, file_schemas
+from tessera.sources.stores import replace_folder
 
 DEFAULT_TRIGGER = {"availableNow": True}
+FILE = "_landed_file"
 
 
 def read_events(spark: SparkSession, landing: str, schema: str = RAW_SCHEMA,
                 max_files: int | None = None) -> DataFrame:
     """Shop events landing as Parquet files anywhere under ``landing``, read with the declared
-    schema (never inferred)."""
+    schema (never inferred), and the path of each event's file as ``FILE``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    return reader.parquet(landing).select("*", F.col("_metadata.file_path").alias(FILE))
+
+
+def checked_batch(batch: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
+    """The events of a micro-batch, once its files and rows are found to be in order.
+
+    A Parquet file without a declared column reads as nulls there, and further columns are passed
+    over, so the columns of every file are compared with the declared ones first. A file that
+    differs and a failed check both raise."""
+    spark, events = batch.sparkSession, batch.drop(FILE)
+    name_and_type = lambda c: F.concat_ws(" ", c["name"], c["type"])
+    want = ",".join(sorted(f"{f.name} {f.dataType.simpleString()}" for f in events.schema))
+    files = file_schemas(spark, batch.select(F.col(FILE).alias("path")).distinct())
+    found = F.array_join(F.array_sort(F.transform("columns", name_and_type)), ",")
+    differ = [r[0] for r in files.where(~found.eqNullSafe(F.lit(want))).select("path").limit(20)
+              .collect()]
+    if differ:
+        raise SchemaMismatchError(f"columns differ from the declared ones in {differ}")
+    if checks:
+        gate(run_checks(events, checks))
+    return events
 
 
 def _run(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
+def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions that ``df`` has rows for. Each appears once it is complete."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
+def _append_batches(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                    step: Callable[[DataFrame], DataFrame], checks: Sequence[Check],
+                    trigger: dict | None) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = step(checked_batch(batch, checks)).withColumn("batch_id", F.lit(batch_id))
+        _write_partitions(rows, table, "batch_id")
+
+    return _run(read_events(spark, landing).writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(write), trigger)
+
+
 def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, checks: Sequence[Check] = ()) -> StreamingQuery:
     """Append each newly landed file's rows to the raw events table exactly once.
 
-    The Parquet file sink commits each micro-batch to its metadata log only after all of its
-    files are written; readers of ``table`` see committed batches only, and a replayed batch is
-    recognized and not written twice. A file whose columns do not match the declared schema
-    fails its batch, which then adds nothing."""
-    writer = (read_events(spark, landing).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", table)
-              .outputMode("append"))
-    return _run(writer, trigger)
+    Every micro-batch is a partition of ``table`` that appears once it is completely written; a
+    replayed batch replaces its own partition. A file whose columns do not match the declared schema
+    fails its batch, as does a failed one of ``checks``; the batch then adds nothing. Read the table
+    with ``read_metric_table``."""
+    return _append_batches(spark, landing, table, checkpoint, lambda df: df, checks, trigger)
 
 
 def clean_events_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """The hour-bucketing clean step applied to events as they land (stateless)."""
-    writer = (ecommerce_clean(read_events(spark, landing)).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", table)
-              .outputMode("append"))
-    return _run(writer, trigger)
+                        trigger: dict | None = None, checks: Sequence[Check] = ()
+                        ) -> StreamingQuery:
+    """The hour-bucketing clean step applied to events as they land, stored and checked as by
+    ``ingest_events``."""
+    return _append_batches(spark, landing, table, checkpoint, ecommerce_clean, checks, trigger)
 
 
-def hourly_measures(events: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Hour-by-brand measures over aligned one-hour windows of event time, without ``orders``.
-    Distinct sessions are exact (a set per window). With ``lateness`` a watermark bounds the
-    state and drops events later than that; by default nothing is dropped."""
-    timed = events.withColumn("event_hour", utc_hour(parse_utc_text("event_time")))
-    if lateness:
-        timed = timed.withWatermark("event_hour", lateness)
+def session_measures(events: DataFrame) -> DataFrame:
+    """Measures per hour, brand and session. They add up over batches, and distinct sessions become
+    rows to count, so that no hour's sessions are ever gathered in one place."""
     purchase = F.col("event_type") == F.lit("purchase")
-    return (timed.groupBy("event_hour", "brand")
-            .agg(F.count_if(F.col("event_type") == F.lit("view")).cast("long").alias("views"),
-                 F.size(F.collect_set("user_session")).cast("long").alias("unique_sessions"),
-                 F.count("user_session").cast("long").alias("total_sessions"),
-                 F.count_if(purchase).cast("long").alias("purchased_products"),
-                 F.coalesce(F.sum(F.when(purchase, F.col("price").cast("decimal(28,10)"))),
-                            F.lit(0)).cast("double").alias("revenue")))
+    return (events.withColumn("event_hour", utc_hour(parse_utc_text("event_time")))
+            .groupBy("event_hour", "brand", "user_session")
+            .agg(F.count_if(F.col("event_type") == F.lit("view")).alias("views"),
+                 F.count("user_session").alias("events"), F.count_if(purchase).alias("products"),
+                 F.sum(F.when(purchase, F.col("price").cast("decimal(28,10)"))).alias("revenue")))
+
+
+def hourly_measures(sessions: DataFrame) -> DataFrame:
+    """Hour-by-brand measures, without ``orders``, from stored session measures of any batches."""
+    added = (sessions.groupBy("event_hour", "brand", "user_session")
+             .agg(*[F.sum(c).alias(c) for c in ("views", "events", "products", "revenue")]))
+    return (added.groupBy("event_hour", "brand")
+            .agg(F.sum("views").alias("views"), F.count("user_session").alias("unique_sessions"),
+                 F.sum("events").alias("total_sessions"),
+                 F.sum("products").alias("purchased_products"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue")))
 
 
 def hourly_metrics_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           lateness: str | None = None, trigger: dict | None = None
                           ) -> StreamingQuery:
-    """Keeps ``table`` equal to the current hour-by-brand measures (rewritten each batch from
-    the streaming aggregate's state)."""
-    agg = hourly_measures(read_events(spark, landing), lateness)
-    mode = "update" if lateness else "complete"
+    """Keeps ``table`` equal to the current hour-by-brand measures (read it with
+    ``read_metric_table``).
+
+    Each batch stores its session measures beside the table and then rewrites only the dates it has
+    events of. ``lateness``, such as ``2 days``, drops events of hours that lie further back than
+    that from the newest hour of earlier batches; by default nothing is dropped. Events whose time
+    does not parse are never late."""
+    parts = f"{table.rstrip('/')}_sessions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if lateness:
-            _merge_by_key(batch, table, ["event_hour", "brand"])
-        else:
-            batch.write.mode("overwrite").parquet(table)
-    writer = (agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
-    return _run(writer, trigger)
+        own = _dates(session_measures(checked_batch(batch))).withColumn("batch_id", F.lit(batch_id))
+        if lateness and (stored := _stored(batch.sparkSession, parts)) is not None:
+            newest = stored.where(F.col("batch_id") < batch_id).agg(F.max("event_hour")).first()[0]
+            if newest is not None:
+                bound = F.lit(newest) - F.expr(f"INTERVAL {lateness}")
+                own = own.where(F.col("event_hour").isNull() | (F.col("event_hour") >= bound))
+        _write_partitions(_by_date(own), parts, "event_date", "batch_id")
+        if (stored := _stored(batch.sparkSession, parts)) is not None:
+            touched = _of_touched_dates(stored, batch_id)
+            _write_partitions(_by_date(_dates(hourly_measures(touched))), table, "event_date")
+
+    return _run(read_events(spark, landing).writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(write), trigger)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first row."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def _merge_by_key(updates: DataFrame, table: str, key: list[str]) -> None:
-    """Rows of ``table`` whose key is not updated, plus the updates, written as a new version
-    next to the table and then read in place of it."""
-    spark = updates.sparkSession
-    try:
-        current = spark.read.parquet(table)
-        cond = None
-        for k in key:
-            c = current[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        merged = current.join(updates.select(*key), cond, "left_anti").unionByName(updates)
-        tmp = table + ".next"
-        merged.write.mode("overwrite").parquet(tmp)
-        spark.read.parquet(tmp).write.mode("overwrite").parquet(table)
-    except Exception as e:  # the first batch creates the table
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        updates.write.mode("overwrite").parquet(table)
+def _by_date(df: DataFrame) -> DataFrame:
+    """Rows gathered by date for writing: few files for a small date, several tasks for a large one."""
+    return df.hint("rebalance", F.col("event_date"))
+
+
+def _of_touched_dates(stored: DataFrame, batch_id: int) -> DataFrame:
+    """The stored rows of all dates for which batch ``batch_id`` brought rows."""
+    dates = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("event_date")
+             .distinct().collect()]
+    touched = F.col("event_date").isin([d for d in dates if d is not None])
+    return stored.where(touched | F.col("event_date").isNull() if None in dates else touched)
 
 
 # --- metric tables kept equal to a full recomputation ------------------------------------------
@@ -116,7 +174,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
     1. The batch's clean events are written as partitions (event_date, batch_id) of the clean
        table with dynamic overwrite, so a replay of the batch replaces rather than appends. Rows
-       are first grouped by date (one file per date and batch, not one per date and task).
+       are first gathered by date, so that a date has few files; Spark splits large dates.
     2. Dates touched by the batch are recomputed from the clean table (partition-pruned) for the
        purchase-session and hourly tables, again by dynamic partition overwrite: orders only
        relate events within one hour, so other dates cannot change.
@@ -126,27 +184,17 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = batch.sparkSession
     clean = _dates(ecommerce_clean(batch)).withColumn("batch_id", F.lit(batch_id))
-    (clean.repartition("event_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "batch_id").parquet(f"{root}/ecommerce_clean"))
-    touched = [r[0] for r in clean.select("event_date").distinct().collect()]
-    history = spark.read.parquet(f"{root}/ecommerce_clean")
-    cond = F.col("event_date").isin([d for d in touched if d is not None])
-    if None in touched:
-        cond = cond | F.col("event_date").isNull()
-    affected = history.where(cond).drop("batch_id", "event_date")
-    (_dates(hourly_brand(affected)).repartition("event_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-     .parquet(f"{root}/ecommerce_metrics_base"))
-    (_dates(purchase_session_counts(affected)).repartition("event_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-     .parquet(f"{root}/purchase_sessions"))
-    update_brand_metrics(clean.where(F.col("event_type") == "purchase"), batch_id, root)
-
-
-def _dynamic(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    _write_partitions(_by_date(clean), f"{root}/ecommerce_clean", "event_date", "batch_id")
+    history = _stored(spark, f"{root}/ecommerce_clean")
+    if history is None:
+        return
+    affected = _of_touched_dates(history, batch_id).drop("batch_id", "event_date")
+    _write_partitions(_by_date(_dates(hourly_brand(affected))), f"{root}/ecommerce_metrics_base",
+                      "event_date")
+    _write_partitions(_by_date(_dates(purchase_session_counts(affected))),
+                      f"{root}/purchase_sessions", "event_date")
+    update_brand_metrics(history.where((F.col("batch_id") == batch_id)
+                                       & (F.col("event_type") == "purchase")), batch_id, root)
 
 
 def update_brand_metrics(purchases: DataFrame, batch_id: int, root: str) -> None:
@@ -158,35 +206,33 @@ def update_brand_metrics(purchases: DataFrame, batch_id: int, root: str) -> None
                .agg(F.count("product_id").alias("products"),
                     F.sum(F.col("price").cast("decimal(28,10)")).alias("revenue"))
                .withColumn("batch_id", F.lit(batch_id)))
-    _dynamic(partial, f"{root}/brand_partials")
+    _write_partitions(partial, f"{root}/brand_partials", "batch_id")
     pairs = (purchases.where(F.col("user_session").isNotNull())
              .select("brand", "user_session").distinct())
-    try:
-        seen = (spark.read.parquet(f"{root}/brand_sessions")
-                .where(F.col("batch_id") != batch_id).select("brand", "user_session"))
+    stored = _stored(spark, f"{root}/brand_sessions")
+    if stored is not None:
+        seen = stored.where(F.col("batch_id") != batch_id).select("brand", "user_session")
         cond = pairs["brand"].eqNullSafe(seen["brand"]) & (
             pairs["user_session"] == seen["user_session"])
         pairs = pairs.join(seen, cond, "left_anti")
-    except Exception as e:  # no pair stored yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-    _dynamic(pairs.withColumn("batch_id", F.lit(batch_id)), f"{root}/brand_sessions")
-    totals = (spark.read.parquet(f"{root}/brand_partials").groupBy("brand")
-              .agg(F.sum("products").alias("products"), F.sum("revenue").alias("revenue")))
-    try:
-        sessions = (spark.read.parquet(f"{root}/brand_sessions").groupBy("brand")
-                    .agg(F.count(F.lit(1)).alias("sessions")))
-    except Exception as e:  # no buying session with a session id so far
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        sessions = spark.createDataFrame([], "brand string, sessions long")
+    _write_partitions(pairs.withColumn("batch_id", F.lit(batch_id)), f"{root}/brand_sessions",
+                      "batch_id")
+    stored = _stored(spark, f"{root}/brand_partials")
+    if stored is None:                         # no purchase so far
+        return
+    totals = stored.groupBy("brand").agg(F.sum("products").alias("products"),
+                                         F.sum("revenue").alias("revenue"))
+    pairs = _stored(spark, f"{root}/brand_sessions")
+    if pairs is None:                          # no buying session with a session id so far
+        pairs = spark.createDataFrame([], "brand string")
+    sessions = pairs.groupBy("brand").agg(F.count(F.lit(1)).alias("sessions"))
     metrics = (totals.join(sessions, totals["brand"].eqNullSafe(sessions["brand"]), "left")
                .select(totals["brand"],
                        F.try_divide(F.col("products").cast("double"),
                                     F.coalesce(F.col("sessions"), F.lit(0)).cast("double"))
                        .alias("products_per_user_session"),
                        F.round(F.col("revenue"), 2).cast("double").alias("revenue")))
-    metrics.write.mode("overwrite").parquet(f"{root}/metrics_orders")
+    replace_folder(spark, f"{root}/metrics_orders", metrics.write.parquet)
 
 
 def dashboard_refresh_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -194,9 +240,10 @@ def dashboard_refresh_stream(spark: SparkSession, landing: str, root: str, check
     """Keeps ``root``'s clean events and three metric tables equal to their batch results over
     every event received so far, late events included."""
     writer = (read_events(spark, landing).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: refresh_batch(df, bid, root)))
+              .foreachBatch(lambda df, bid: refresh_batch(checked_batch(df), bid, root)))
     return _run(writer, trigger)
 
 
 def read_metric_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}").drop("event_date")
+    """A table kept by one of these streams, without the columns it is partitioned by."""
+    return spark.read.parquet(f"{root}/{name}").drop("event_date", "batch_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.data_product import INPUT_SCHEMA, calculate_trip_stats
+from tessera.sources.stores import replace_folder
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -19,6 +20,6 @@ def daily_stats_stream(spark: SparkSession, landing: str, table: str, checkpoint
                                  .option("recursiveFileLookup", "true").parquet(landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        replace_folder(batch.sparkSession, table, batch.write.parquet)
     return (stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**(trigger or DEFAULT_TRIGGER)).start())

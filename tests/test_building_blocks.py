@@ -75,15 +75,15 @@ def test_row_count_check_and_money_rounding(spark):
     assert [r[0] for r in df.select(money_round("x")).collect()] == [1.01, 2.68, -0.13]
 
 
-def test_lookup_broadcasts_only_within_bound(spark):
+def test_lookup_broadcasts_only_within_byte_bound(spark):
     from tessera.operators.relational import lookup
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # only explicit hints count
     try:
         fact = spark.range(0, 1000).select((F.col("id") % 50).alias("k"), "id")
         dim = spark.range(0, 40).select(F.col("id").alias("key"), (F.col("id") * 10).alias("v"))
-        small = lookup(fact, dim, "k", "key", max_rows=100)
-        large = lookup(fact, dim, "k", "key", max_rows=10)
+        small = lookup(fact, dim, "k", "key")
         plan_small = small._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+        large = lookup(fact, dim, "k", "key")
         plan_large = large._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan_small and "BroadcastHashJoin" not in plan_large
         assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())

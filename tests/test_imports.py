@@ -1,7 +1,8 @@
 import pytest
 
-from tessera.sources.imports import (LandedTable, SchemaMismatchError, normalize_column_names,
-                                     resolve_types, schema_conflicts)
+from tessera.sources.imports import (LandedTable, SchemaMismatchError, arrow_uri,
+                                     normalize_column_names, resolve_types, schema_conflicts,
+                                     unreadable_files)
 
 SCHEMA = "id long, name string, amount double"
 
@@ -55,6 +56,29 @@ def test_conflicts_and_resolve(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [(1, "x", 1.5), (2, "y", 2.5)]
 
 
+def test_unreadable_files_and_values_raise_unless_best_effort(spark, scratch):
+    _land(spark, f"{scratch}/in/a", [(1, "x", "1.5"), (2, "y", "many")],
+          "id long, name string, amount string")
+    types = {"id": "bigint", "name": "string", "amount": "double"}
+    with pytest.raises(Exception, match="amount holds a value that is no double: many"):
+        resolve_types(spark, f"{scratch}/in", types).collect()
+    spark.createDataFrame([("garbage",)], "v string").write.text(f"{scratch}/in/junk")
+    for job in (lambda: resolve_types(spark, f"{scratch}/in", types),
+                lambda: schema_conflicts(spark, f"{scratch}/in"),
+                lambda: LandedTable(spark, f"{scratch}/t").create_from_files(f"{scratch}/in")):
+        with pytest.raises(SchemaMismatchError, match="unreadable"):
+            job()
+    got = resolve_types(spark, f"{scratch}/in", types, best_effort=True).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "x", 1.5), (2, "y", None)]
+    skipped = unreadable_files(spark, f"{scratch}/in").collect()
+    assert len(skipped) == 1 and skipped[0].path.endswith(".txt")
+
+
+def test_cluster_paths_open_with_arrow():
+    assert arrow_uri("s3a://bucket/a b.parquet") == "s3://bucket/a b.parquet"
+    assert arrow_uri("hdfs://name/f") == "hdfs://name/f" and arrow_uri("/tmp/f") == "/tmp/f"
+
+
 def test_normalize_names(spark):
     df = spark.createDataFrame([(1, 2)], "`Model No` long, ID long")
     assert normalize_column_names(df).columns == ["model_no", "id"]

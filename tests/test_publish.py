@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.publish import Catalog, PublishError
 from tessera.plans import data_product, history
-from tessera.sources.stores import store_table
+from tessera.sources.exports import export_csv
+from tessera.sources.stores import store_table, upsert_records
 from tests.sqlcheck import assert_same
 
 
@@ -178,3 +179,20 @@ def test_history_has_every_month_of_the_trips(spark, scratch):
     log = history.build_monthly_history(spark, scratch, f"{scratch}/store").history("monthly_pickups")
     assert [r.message for r in log.collect() if r.mode == "REPLACE"] == [
         f"pickups 2023-0{m}" for m in (5, 4, 3, 2, 1)]
+
+
+def test_latest_of_several_updates_wins(spark, scratch):
+    catalog = Catalog(spark, scratch)
+    schema = "id long, v string, at long"
+    upsert_records(catalog, "t", spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), ["id"])
+    updates = spark.createDataFrame([(1, "c", 2), (1, "e", 4), (1, "d", 3)], schema)
+    got = upsert_records(catalog, "t", updates, ["id"], order_by=[F.desc("at")]).collect()
+    assert sorted((r.id, r.v) for r in got) == [(1, "e"), (2, "b")]
+
+
+def test_failed_export_keeps_the_files_before_it(spark, scratch):
+    export_csv(spark.range(3), f"{scratch}/out")
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(spark.range(5).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id")),
+                   f"{scratch}/out")
+    assert spark.read.option("header", True).csv(f"{scratch}/out").count() == 3

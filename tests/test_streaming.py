@@ -1,6 +1,9 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.quality import no_nulls
 from tessera.plans import data_product, shop
 from tessera.streaming import micro_batch, shop_stream, trip_amounts_stream
 from tests.sqlcheck import assert_same, same_rows
@@ -28,8 +31,8 @@ def test_ingest_and_clean_survive_restart(spark, odd, scratch):
                                   f"{scratch}/c1").awaitTermination()
         shop_stream.clean_events_stream(spark, f"{scratch}/in", f"{scratch}/clean",
                                         f"{scratch}/c2").awaitTermination()
-    assert_same(spark.read.parquet(f"{scratch}/raw"), odd, "SELECT * FROM shop_events")
-    assert_same(spark.read.parquet(f"{scratch}/clean"), odd, shop.CLEAN_SQL)
+    assert_same(shop_stream.read_metric_table(spark, scratch, "raw"), odd, "SELECT * FROM shop_events")
+    assert_same(shop_stream.read_metric_table(spark, scratch, "clean"), odd, shop.CLEAN_SQL)
 
 
 def test_hourly_stream_and_dashboard_equal_batch(spark, odd, scratch):
@@ -43,7 +46,7 @@ def test_hourly_stream_and_dashboard_equal_batch(spark, odd, scratch):
                                       f"{scratch}/c1").awaitTermination()
     shop_stream.dashboard_refresh_stream(spark, f"{scratch}/in", f"{scratch}/t",
                                          f"{scratch}/c2").awaitTermination()
-    assert_same(spark.read.parquet(f"{scratch}/h"), odd, shop.HOURLY_BRAND_METRICS_STREAM_SQL)
+    assert_same(shop_stream.read_metric_table(spark, scratch, "h"), odd, shop.HOURLY_BRAND_METRICS_STREAM_SQL)
     base = shop_stream.read_metric_table(spark, f"{scratch}/t", "ecommerce_metrics_base")
     assert_same(base, odd, shop.HOURLY_BRAND_METRICS_SQL)
     assert_same(shop_stream.read_metric_table(spark, f"{scratch}/t", "metrics_orders"),
@@ -96,19 +99,44 @@ def test_hourly_stream_with_lateness_bound(spark, odd, scratch):
     _land(spark, odd, "shop_events", f"{scratch}/in", 2, [1])
     shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
                                       lateness="1000 days").awaitTermination()
-    # a bound far beyond the data's span drops nothing; unparseable times have no window
-    assert_same(spark.read.parquet(f"{scratch}/h"), odd,
-                "SELECT * FROM (" + shop.HOURLY_BRAND_METRICS_STREAM_SQL + ") s "
-                "WHERE event_hour IS NOT NULL")
-
-
-def test_ingest_batch_with_wrong_schema_adds_nothing(spark, odd, scratch):
+    # a bound far beyond the data's span drops nothing, nor are unparseable times late
+    assert_same(shop_stream.read_metric_table(spark, scratch, "h"), odd,
+                shop.HOURLY_BRAND_METRICS_STREAM_SQL)
+
+
+def test_lateness_bound_drops_only_later_events(spark, scratch):
+    def land(name, *times):
+        rows = [(t, "view", 1, 1, "c", "b", 1.0, 1, "s") for t in times]
+        spark.createDataFrame(rows, shop.RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
+                                          lateness="5 hours").awaitTermination()
+
+    land("a", "2024-01-20 12:30:00 UTC")
+    land("b", "2024-01-20 07:10:00 UTC", "2024-01-20 06:10:00 UTC", "no time")
+    got = shop_stream.read_metric_table(spark, scratch, "h").select(
+        F.date_format("event_hour", "HH")).collect()
+    assert sorted(r[0] or "" for r in got) == ["", "07", "12"]
+
+
+@pytest.mark.parametrize("alter", [
+    lambda df: df.withColumn("price", F.col("price").cast("string")),
+    lambda df: df.drop("brand"),
+    lambda df: df.withColumn("extra", F.lit(1)),
+], ids=["type", "missing", "extra"])
+def test_ingest_batch_with_wrong_schema_adds_nothing(spark, odd, scratch, alter):
     _land(spark, odd, "shop_events", f"{scratch}/in", 2, [0])
     shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/c").awaitTermination()
-    before = spark.read.parquet(f"{scratch}/raw").count()
-    bad = spark.read.parquet(f"{odd}/shop_events.parquet").withColumn("price", F.col("price").cast("string"))
-    bad.coalesce(1).write.parquet(f"{scratch}/in/bad")
-    with pytest.raises(Exception):
+    before = shop_stream.read_metric_table(spark, scratch, "raw").count()
+    alter(spark.read.parquet(f"{odd}/shop_events.parquet")).coalesce(1).write.parquet(f"{scratch}/in/bad")
+    with pytest.raises(Exception, match="columns differ|price"):
         shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw",
                                   f"{scratch}/c").awaitTermination()
-    assert spark.read.parquet(f"{scratch}/raw").count() == before
+    assert shop_stream.read_metric_table(spark, scratch, "raw").count() == before
+
+
+def test_ingest_batch_that_fails_a_check_adds_nothing(spark, odd, scratch):
+    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [0])
+    with pytest.raises(Exception, match="brand"):            # the table has events without a brand
+        shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/c",
+                                  checks=[no_nulls("brand")]).awaitTermination()
+    assert not os.path.exists(f"{scratch}/raw")
