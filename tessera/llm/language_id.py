@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,20 @@ from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\W\d_]+")
+_NO_LETTER = re.compile(r"[\W\d_]")
 LONGEST = 4
 UNKNOWN = "und"
-_BLOCK = 50_000
+_PIECE = 1 << 18
+
+
+def _words_in_pieces(text: str) -> Iterator[list[str]]:
+    """The words of a text, about ``_PIECE`` characters at a time; pieces end between words."""
+    at = 0
+    while at < len(text):
+        gap = _NO_LETTER.search(text, at + _PIECE)
+        end = gap.start() if gap else len(text)
+        yield _WORD.findall(text, at, end)
+        at = end
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -84,12 +96,10 @@ class BackoffModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior; ``und`` and 0 for a text without letters."""
-        words = _WORD.findall(text.lower())
-        if not words or not any(map(str.isalpha, text)):
+        if not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.langs))
-        for i in range(0, len(words), _BLOCK):
-            part = words[i:i + _BLOCK]
+        for part in _words_in_pieces(text.lower()):
             new = [w for w in dict.fromkeys(part) if w not in self.rows]
             if len(self.rows) + len(new) > len(self.scores):
                 self.rows.clear()
@@ -177,8 +187,8 @@ def keep_identified(docs: DataFrame, model: BackoffModel | None, text_col: str =
     def run(batches):
         model = load()
         for batch in batches:
-            scores = [model.predict(t)[1] if t else 0.0
-                      for t in batch.column(text_col).to_pylist()]
+            texts = (t.as_py() for t in batch.column(text_col))    # one at a time in memory
+            scores = [model.predict(t)[1] if t else 0.0 for t in texts]
             yield batch.filter(pa.array([s >= least_score for s in scores], pa.bool_()))
 
     return docs if model is None else docs.mapInArrow(run, docs.schema)

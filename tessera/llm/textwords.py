@@ -16,7 +16,7 @@ _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -70,7 +70,8 @@ def _piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def word_hashes(column: pa.Array) -> Grams:
-    """One hash for each word of each text, in order. Texts are taken about a megabyte at a time."""
+    """One hash for each word of each text, in order. Texts are taken about a quarter of
+    a megabyte at a time."""
     data, offsets = text_buffer(column)
     hashes, counts, i, n = [], [], 0, len(offsets) - 1
     while i < n:
