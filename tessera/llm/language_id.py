@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.holdout import is_held_out
+from tessera.llm.textwords import small_batches
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
@@ -186,7 +187,7 @@ def keep_identified(docs: DataFrame, model: BackoffModel | None, text_col: str =
 
     def run(batches):
         model = load()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (t.as_py() for t in batch.column(text_col))    # one at a time in memory
             scores = [model.predict(t)[1] if t else 0.0 for t in texts]
             yield batch.filter(pa.array([s >= least_score for s in scores], pa.bool_()))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.textwords import Grams, word_grams, word_hashes
+from tessera.llm.textwords import Grams, small_batches, word_grams, word_hashes
 from tessera.session import checkpoint_dir, ship_package
 from tessera.sources.tables import read_table
 
@@ -50,10 +50,12 @@ def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> np.ndarray:
     repeats within a batch of documents, summed over all of them. The choice only affects speed."""
     def run(batches):
         for batch in batches:
-            found, n = np.unique(shingle_sets(batch.column("text")).hashes, return_counts=True)
-            often = n > 1
+            found = np.concatenate([np.zeros(0, np.uint64), *(
+                shingle_sets(part.column("text")).hashes for part in small_batches([batch]))])
+            found.sort()
+            again, n = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+                [pa.array(again.view(np.int64)), pa.array(n + 1)], ["shingle", "n"])
 
     top = (texts.select("text").mapInArrow(run, "shingle long, n long")
            .groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 6")
@@ -68,7 +70,7 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame
 
     def run(batches):
         common = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch.column("text"))
             place = np.searchsorted(common, sets.hashes)
             is_common = (common[np.minimum(place, len(common) - 1)] == sets.hashes
@@ -233,7 +235,9 @@ def keep_first(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of their component, with all their columns."""
     others = link_documents(docs, percent, id_col, text_col).where(
-        F.col("component_id") != F.col(id_col)).select(id_col)
+        F.col("component_id") != F.col(id_col)).select(id_col).checkpoint()
+    if others.count() <= BROADCAST_ROWS:  # else the texts are shuffled by id
+        others = F.broadcast(others)
     return docs.join(others, id_col, "left_anti")
 
 
