@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ship_package
+from tessera.llm.batches import prepare_workers
 from tessera.sources.tables import read_table
 
 # The split pattern of the rank files: texts are cut into these pieces, which are merged separately.
@@ -198,7 +198,7 @@ def _encoder(ranks: dict[bytes, int]) -> Encoder:
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``ids`` (array of int) for the whole text of every row; null and empty texts have none."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
@@ -220,7 +220,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids"
                out_col: str = "decoded") -> DataFrame:
     """Adds the text of each row's ids as ``out_col``; null ids give an empty text. An existing
     column of that name is replaced."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     encoded = encoded.drop(out_col)
     shared = encoded.sparkSession.sparkContext.broadcast({r: t for t, r in ranks.items()})
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tessera.llm.batches import prepare_workers, small_batches
 from tessera.llm.textwords import Grams, word_grams, word_hashes
-from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 WIDTH = 5
@@ -114,14 +114,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = SHARE, id_col:
 
     Null and empty texts hold nothing, null and empty items are in nothing; repeated documents and
     items are reported each by itself. Without items the result is empty."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kinds = [docs.schema[id_col].dataType, items.schema[item_id_col].dataType]
     item_type, out = to_arrow_type(kinds[1]), None
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {kinds[0].simpleString()}, item {kinds[1].simpleString()}, containment double"
     for block in item_blocks(items, share, item_id_col, item_text_col, block_bytes):
         def run(batches, block=block):
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = list(find_items(batch.column("text"), block.value, share))
                 rows, item, part = zip(*found, strict=True) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
@@ -138,10 +138,10 @@ def remove_leaks(docs: DataFrame, items: DataFrame, share: float = SHARE, text_c
                  item_id_col: str = "item_id", item_text_col: str = "text",
                  block_bytes: int = 16 << 20) -> DataFrame:
     """The rows of ``docs``, unchanged, that hold no item. Rows are dropped where they are read."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     for block in item_blocks(items, share, item_id_col, item_text_col, block_bytes):
         def run(batches, block=block):
-            for batch in batches:
+            for batch in small_batches(batches):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[i for i, _, _ in find_items(batch.column(text_col), block.value, share)]] = False
                 yield batch.filter(pa.array(keep))

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import prepare_workers, small_batches
 from tessera.llm.holdout import is_held_out
-from tessera.llm.textwords import small_batches
-from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -121,7 +120,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 500, max_terms:
     About ``texts_per_language`` texts of each language, chosen by a hash of their id, are counted,
     and the ``max_terms`` most frequent words and n-grams of each length are kept. None without any
     labelled text."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     if not sizes:
@@ -153,7 +152,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 500, max_terms:
 
 def _model_loader(spark: SparkSession, model: BackoffModel | None):
     """A function for tasks that returns the model, sent to each executor once."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(
         None if model is None else (model.langs, model.words, model.grams, model.logs))
     return lambda: None if shared.value is None else BackoffModel(*shared.value)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import prepare_workers
 from tessera.llm.holdout import is_held_out
 from tessera.llm.textwords import text_buffer, word_hashes
-from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 BINS = 2048
@@ -81,7 +81,7 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, texts_per_label: int = 20
     """A model from at most ``texts_per_label`` texts of either label, chosen by a hash of their id.
 
     None if no document has a label."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = labels.where(F.col(id_col).isNotNull())
     chosen = None
     for label in (0, 1):
@@ -116,7 +116,7 @@ def vote_quality(docs: DataFrame, model: NeighbourModel | None, id_col: str = "d
 
     Null texts and texts under three bytes score 0, for they hold nothing of value; without a model
     all others score 0.5."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(None if model is None else tuple(model))
 
     def run(batches):

@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.textwords import Grams, small_batches, word_grams, word_hashes
-from tessera.session import checkpoint_dir, ship_package
+from tessera.llm.batches import prepare_workers, small_batches
+from tessera.llm.textwords import Grams, word_grams, word_hashes
+from tessera.session import checkpoint_dir
 from tessera.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 80
 FREQUENT = 1 << 19
+COUNTED = 3_000_000
 FEW_GROUPS = 16
 BROADCAST_ROWS = 1_000_000
 BLOCK = 2_000_000
@@ -47,15 +49,24 @@ def shingle_sets(texts: pa.Array) -> Grams:
 
 def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> np.ndarray:
     """Shingles of many documents, at most ``most``, the most frequent ones. Tasks report what
-    repeats within a batch of documents, summed over all of them. The choice only affects speed."""
+    repeats within about ``COUNTED`` shingles, summed over all. The choice only affects speed."""
+    def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate([np.zeros(0, np.uint64), *held])
+        held.clear()
+        found.sort()
+        again, n = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(n + 1)],
+                                          ["shingle", "n"])
+
     def run(batches):
-        for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *(
-                shingle_sets(part.column("text")).hashes for part in small_batches([batch]))])
-            found.sort()
-            again, n = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(again.view(np.int64)), pa.array(n + 1)], ["shingle", "n"])
+        held, size = [], 0
+        for batch in small_batches(batches):
+            held.append(shingle_sets(batch.column("text")).hashes)
+            size += len(held[-1])
+            if size >= COUNTED:
+                yield repeats(held)
+                held, size = [], 0
+        yield repeats(held)
 
     top = (texts.select("text").mapInArrow(run, "shingle long, n long")
            .groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 6")
@@ -215,7 +226,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     shingle; a null or empty one has none and is linked with nothing. Ids must identify texts; a row
     repeated with its id gets the same result twice."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = _prefixes(texts, frequent_shingles(texts), percent).checkpoint()

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ship_package
+from tessera.llm.batches import prepare_workers
 from tessera.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -102,7 +102,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``spans`` for every row: structs of start, end (exclusive, in characters) and kind.
 
     Null and empty texts have no spans. Repeated rows are searched one by one."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches):
         for pdf in batches:

@@ -5,7 +5,6 @@ and depend on the words alone, so they are equal on every executor."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +26,6 @@ class Grams(NamedTuple):
     starts: np.ndarray
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows, fewer at a time, for steps that need several times the memory of their texts."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, rows):
-            yield batch.slice(i, rows)
-
-
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its texts in them; nulls become empty."""
     column = column.fill_null("").cast(pa.large_binary())
