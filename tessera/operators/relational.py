@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left lookup: every fact row kept once per matching dimension row (nulls where none match);
@@ -38,10 +40,14 @@ def with_global_rank(sorted_df: DataFrame, rank_col: str = "rank") -> DataFrame:
     ``monotonically_increasing_id`` holds the partition index in its upper bits and the row's
     position within the partition in its lower 33 bits; adding the running count of the earlier
     partitions (one small row per partition, broadcast) gives the global position. No extra
-    exchange of the rows is needed."""
+    exchange of the rows is needed.
+
+    The tagged rows are checkpointed first. Counted from a sort of their own, they could be cut
+    into other partitions than the rows that take the counts."""
     cols = sorted_df.columns
+    checkpoint_dir(sorted_df.sparkSession)
     tagged = (sorted_df.withColumn("_pid", F.spark_partition_id().cast("long"))
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))

@@ -40,6 +40,16 @@ def test_value_counts_and_top_k(spark):
     assert [r.id for r in top_k(nums, "id", 3).collect()] == [9, 8, 7]
 
 
+def test_global_rank_numbers_wide_rows_over_several_partitions(spark, scratch):
+    from tessera.operators.relational import with_global_rank
+    n = 40_000
+    wide = spark.range(n).select("id", F.array(*[F.rand(i) for i in range(32)]).alias("vector"))
+    ranked = with_global_rank(store_table(wide, scratch, "wide").orderBy("id"))
+    got = ranked.withColumn("part", F.spark_partition_id()).toPandas()
+    assert got["part"].nunique() > 1
+    assert sorted(got["rank"]) == list(range(1, n + 1)) and (got["rank"] == got["id"] + 1).all()
+
+
 def test_apply_rows_is_row_local(spark):
     df = spark.range(0, 100).repartition(4)
 
