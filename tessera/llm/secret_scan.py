@@ -35,11 +35,18 @@ NAME_WEIGHTS = {
     "path": -0.4, "type": -0.4,
 }
 _SENSITIVE = re.compile("pass|pwd|secret|token|credential|key|bearer|auth", re.IGNORECASE)
-_PAIR = re.compile(r"""(?<![\w$.-])["']?(?P<name>[A-Za-z_][\w.-]{0,99})["']?\s{0,9}(?::=|=>|=(?!=)|:(?!//))
-                       \s{0,9}(?:(?P<quote>["'])(?P<text>[^"'\n]{0,4000})(?P=quote)
-                       |\$?\{?(?P<bare>[A-Za-z0-9_][^\s,;"'(){}]{0,4000}))""", re.VERBOSE)
+_NAME = re.compile(r"""(?<![\w$.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?\s*+
+                       (?::=|=>|=(?!=)|:(?!//))""", re.VERBOSE)
+# A quoted literal, or the place where a bare one begins. On a later line than its name, a word with a
+# separator of its own is the next name, not a value.
+_VALUE = re.compile(r"""\s*+(?P<quote>["'])(?P<text>[^"'\n]*+)(?P=quote)
+                        |(?:[^\S\r\n]*+(?![\r\n])
+                           |\s*+(?![A-Za-z_][\w.-]*+(?::(?!\S)|:=|=[^\s=]|[^\S\r\n]++(?::|=(?!=)))))
+                         \$?\{?(?=[A-Za-z0-9_])""", re.VERBOSE)
+_BARE = re.compile(r"""[^\s,;"'(){}]++""")
+_WORD = re.compile(r"[\w.-]++")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|x{4,}|\*{3,}|<.*>|none|null|true|false")
+_UNFIT = re.compile(r"(?i)\x20|change.?me|example|placeholder|x{4,}|\*{3,}|<[^<>]*+>|none|null|true|false")
 
 
 class Span(NamedTuple):
@@ -66,28 +73,56 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """1 for values that look random, less for words, 0 for short values and placeholders."""
-    if len(literal) < 8 or " " in literal or _PLACEHOLDER.search(literal):
+    """1 for values that look random, less for words, 0 for short values. An end of a literal never
+    scores higher than the whole."""
+    if len(literal) < 8:
         return 0.0
     kinds = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return 1.0 if kinds >= 2 and re.search("[0-9]", literal) else 0.5
 
 
 def assigned_secrets(text: str, threshold: float = 0.8) -> list[Span]:
-    """Literals whose names, directly or through other names, mark them as secret."""
+    """Literals whose names, directly or through other names, mark them as secret.
+
+    A value may hold further assignments, as in ``login: pwd=...``. These count too, unless the value
+    around them is a secret already. Values with blanks and placeholders are none."""
     if ("=" not in text and ":" not in text) or not _SENSITIVE.search(text):
         return []
     literals: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
-        which = "text" if m["quote"] else "bare"
-        place = m.span(which)
-        if which == "bare" and m["bare"] in literals:
-            place = literals[m["bare"]]
+    bare_end = 0
+    for m in _NAME.finditer(text):
+        value = _VALUE.match(text, m.end())
+        if not value:
+            continue
+        place = value.span("text")
+        if not value["quote"]:
+            start = value.end()
+            if start >= bare_end:       # else inside the bare value measured before
+                bare_end = _BARE.match(text, start).end()
+            place = (start, bare_end)
+            if _WORD.match(text, start).end() == bare_end:
+                place = literals.get(text[start:bare_end], place)
         literals[m["name"]] = place
         best[place] = max(best.get(place, 0.0), name_score(m["name"]))
-    return [Span(a, "literal", b) for (a, b), score in sorted(best.items())
-            if score * literal_score(text[a:b]) >= threshold]
+
+    found: list[Span] = []
+    covered = last = fit = 0
+    shape = 1.0
+    # Of values with a common end, what is known of a longer one spares reading the shorter ones.
+    for (start, end), score in sorted(best.items()):
+        if end != last:
+            last, fit, shape = end, start, 1.0
+        if start < max(covered, fit) or score * shape < threshold:
+            continue
+        if unfit := _UNFIT.search(text, start, end):
+            fit = unfit.start() + 1
+            continue
+        shape = literal_score(text[start:end])
+        if score * shape >= threshold:
+            found.append(Span(start, "literal", end))
+            covered = end
+    return found
 
 
 def all_spans(text: str) -> list[Span]:
