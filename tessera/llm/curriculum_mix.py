@@ -18,7 +18,7 @@ from tessera.sources.tables import read_table
 Schedule = Sequence[tuple[float, float]]        # (moment, weight), from moment 0 to moment 1
 
 WORD = r"[^\x20\x09-\x0D]++"
-DOCS_PER_BLOCK = 200_000
+DOCS_PER_BLOCK = 10_000
 # Sources in the order of their names take these in turn. Their areas are 5, 2 and 1: the first kind
 # fades out, the second stays and the third grows.
 SCHEDULES: Sequence[Schedule] = (((0, 7.5), (1, 2.5)), ((0, 2), (1, 2)), ((0, 0.5), (1, 1.5)))

@@ -35,7 +35,7 @@ def level_targets(sizes, weights, share, repeats):
             del rest[s]
 
 
-@pytest.mark.parametrize("block, share", [(200_000, 1.5), (7, 0.6)])
+@pytest.mark.parametrize("block, share", [(10_000, 1.5), (7, 0.6)])
 def test_every_source_meets_its_target(spark, docs, monkeypatch, block, share):
     monkeypatch.setattr(mix, "DOCS_PER_BLOCK", block)
     found = mix.mix_documents(docs, share=share).collect()
