@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -41,7 +42,7 @@ _NEVER = 1 << 60
 class MergeTransducer:
     """Encodes words; states and steps are made on first use and dropped beyond ``max_steps``."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 400_000):
         self.ranks, self.max_steps = ranks, max_steps
         self.tokens = {rank: token for token, rank in ranks.items()}
         # All beginnings of tokens, numbered: what a byte makes of one, its token, if it can grow.
@@ -156,18 +157,23 @@ class MergeTransducer:
 
 
 class Encoder(dict):
-    """Encodes whole texts. As a dictionary it holds the packed ids of pieces met so far, and is
-    emptied when it has more than ``most_pieces``."""
+    """Encodes whole texts. As a dictionary it holds the packed ids of pieces met lately. At
+    ``most_pieces`` they become the older half, which takes the place of the one before it; a piece
+    that is met again comes back from there, so frequent ones stay."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
                  most_pieces: int = 250_000):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.transducer, self.most_pieces = MergeTransducer(ranks), most_pieces
         self.pieces = regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode_word(piece.encode()), np.int32).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.transducer.encode_word(piece.encode())).tobytes()
         if len(self) >= self.most_pieces:
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
