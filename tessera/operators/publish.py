@@ -9,7 +9,9 @@ A catalog is a folder with
   properties)`` with ``mode`` ``REPLACE``, ``APPEND`` or ``LABEL``.
 
 A table's visible rows as of ``seq`` are those of its last ``REPLACE`` at or before ``seq`` plus
-any later ``APPEND`` up to ``seq``. Candidates are written and audited first; only then are
+any later ``APPEND`` up to ``seq``. A run may publish several parts under one publish id, told apart by
+mode and by the name given as ``part``. A part that is published again takes the place of its earlier
+rows, so a restarted run neither loses nor doubles any. Candidates are written and audited first; only then are
 their log rows appended, all rows of one run in a single file, so a run publishes every table or
 none. A failed candidate stays readable by its publish id. One writer per catalog at a time.
 """
@@ -17,14 +19,18 @@ none. A failed candidate stays readable by its publish id. One writer per catalo
 from __future__ import annotations
 
 import getpass
+import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators.quality import gate
 
@@ -43,12 +49,18 @@ class PublishError(RuntimeError):
         super().__init__(f"run {publish_id} not published: audit of {table} failed: {cause}")
 
 
+class Attempt(NamedTuple):
+    """The folder name of written rows and their schema as JSON."""
+    name: str
+    columns: str
+
+
 class Catalog:
     def __init__(self, spark: SparkSession, root: str, author: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.author = author or getpass.getuser()
-        self._attempts: dict[tuple[str, str], str] = {}
+        self._attempts: dict[tuple[str, str], Attempt] = {}
 
     # --- locations ----------------------------------------------------------------------------
     def table_dir(self, table: str) -> str:
@@ -86,13 +98,13 @@ class Catalog:
         attempt = f"attempt_id={time.time_ns()}-{uuid.uuid4().hex[:8]}"
         path = f"{self.version_dir(table, publish_id)}/{attempt}"
         df.write.parquet(path)
-        self._attempts[table, publish_id] = attempt
+        self._attempts[table, publish_id] = Attempt(attempt, df.schema.json())
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_all(self, outputs: Mapping[str, DataFrame], publish_id: str | None = None,
                     audits: Mapping[str, Sequence[Audit]] | None = None, mode: str = "REPLACE",
                     message: str = "", properties: Mapping[str, str] | None = None,
-                    now: datetime | None = None) -> str:
+                    now: datetime | None = None, part: str = "") -> str:
         """Write every output, audit every written candidate, then log all of them at once.
         Raises ``PublishError`` (after writing, before logging) when any audit fails."""
         if mode not in ("REPLACE", "APPEND"):
@@ -105,24 +117,26 @@ class Catalog:
                     gate(audit(candidate), "raise")
                 except Exception as e:
                     raise PublishError(publish_id, table, e) from e
-        return self.commit(list(outputs), publish_id, mode, message, properties, now)
+        return self.commit(list(outputs), publish_id, mode, message, properties, now, part)
 
     def commit(self, tables: Sequence[str], publish_id: str, mode: str = "REPLACE",
                message: str = "", properties: Mapping[str, str] | None = None,
-               now: datetime | None = None) -> str:
+               now: datetime | None = None, part: str = "") -> str:
         """Make already written and audited candidates visible: one log file for all tables."""
         seqs = self._next_seqs(list(tables))
         stamp = now or datetime.now(timezone.utc)
-        props = {"job_id": publish_id, **(properties or {})}
+        props = {"job_id": publish_id, "part": part, **(properties or {})}
         self._append_log([(t, seqs[t], publish_id, mode, None, None, stamp, self.author, message,
-                           {**props, "attempt": self._attempts[t, publish_id]}) for t in tables])
+                           {**props, "attempt": self._attempts[t, publish_id].name,
+                            "columns": self._attempts[t, publish_id].columns}) for t in tables])
         return publish_id
 
     def write_audit_publish(self, df: DataFrame, table: str, publish_id: str | None = None,
                             audits: Sequence[Audit] = (), mode: str = "REPLACE",
-                            message: str = "", properties: Mapping[str, str] | None = None) -> str:
+                            message: str = "", properties: Mapping[str, str] | None = None,
+                            part: str = "") -> str:
         return self.publish_all({table: df}, publish_id, {table: audits}, mode, message,
-                                properties)
+                                properties, part=part)
 
     def label(self, table: str, label: str, seq: int | None = None, message: str = "") -> int:
         """Name version ``seq`` (default: the latest) of ``table``; returns the label's seq."""
@@ -152,12 +166,15 @@ class Catalog:
             log = log.where(F.col("seq") <= seq)
         if at is not None:
             log = log.where(F.col("published_at") <= F.lit(at))
-        rows = log.select("seq", "publish_id", "mode", F.col("properties")["attempt"].alias(
-            "attempt")).orderBy("seq").collect()
-        last_replace = max((i for i, r in enumerate(rows) if r["mode"] == "REPLACE"), default=None)
-        if last_replace is None:
+        of = lambda name: F.col("properties")[name].alias(name)
+        parts = {}
+        for r in log.select("publish_id", "mode", of("part"), of("attempt"), of("columns")).orderBy(
+                "seq").collect():
+            parts[r["publish_id"], r["mode"], r["part"]] = r     # published again: in its first place
+        rows = list(parts.values())
+        if not rows:
             raise LookupError(f"{table} has no published version at that point")
-        return rows[last_replace:]
+        return rows[max((i for i, r in enumerate(rows) if r["mode"] == "REPLACE"), default=0):]
 
     def read_version(self, table: str, publish_id: str) -> DataFrame:
         """Rows of the latest attempt under one publish id, published or not (for inspection)."""
@@ -166,14 +183,14 @@ class Catalog:
         return attempts.where(F.col("attempt_id") == latest).drop("attempt_id")
 
     def read_as_of(self, table: str, seq: int | None = None, at: datetime | None = None) -> DataFrame:
-        # of a publish id that was logged again, the last attempt counts
-        attempts = {r["publish_id"]: r["attempt"] for r in self._visible(table, seq, at)}
-        dfs = [self.spark.read.parquet(f"{self.version_dir(table, pid)}/{attempt}")
-               for pid, attempt in attempts.items()]
-        out = dfs[0]
-        for d in dfs[1:]:
-            out = out.unionByName(d)
-        return out
+        # Attempts with the same columns are read together, however many there are.
+        folders: dict[str, list[str]] = {}
+        for r in self._visible(table, seq, at):
+            path = f"{self.version_dir(table, r['publish_id'])}/{r['attempt']}"
+            folders.setdefault(r["columns"], []).append(path)
+        dfs = [self.spark.read.schema(StructType.fromJson(json.loads(columns))).parquet(*paths)
+               for columns, paths in folders.items()]
+        return reduce(DataFrame.unionByName, dfs)
 
     def read(self, table: str) -> DataFrame:
         return self.read_as_of(table)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.functions.columns import parse_utc_text, utc_date, utc_hour
 from tessera.operators.quality import Check, gate, run_checks
@@ -30,21 +31,25 @@ def read_events(spark: SparkSession, landing: str, schema: str = RAW_SCHEMA,
     return reader.parquet(landing).select("*", F.col("_metadata.file_path").alias(FILE))
 
 
-def checked_batch(batch: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
-    """The events of a micro-batch, once its files and rows are found to be in order.
+def require_columns(files: DataFrame, schema: StructType) -> None:
+    """Raises unless every Parquet file in ``files`` (column ``path``) has just the declared columns.
 
-    A Parquet file without a declared column reads as nulls there, and further columns are passed
-    over, so the columns of every file are compared with the declared ones first. A file that
-    differs and a failed check both raise."""
-    spark, events = batch.sparkSession, batch.drop(FILE)
+    A file without a declared column reads as nulls there, and further columns are passed over, so
+    only the files themselves tell."""
     name_and_type = lambda c: F.concat_ws(" ", c["name"], c["type"])
-    want = ",".join(sorted(f"{f.name} {f.dataType.simpleString()}" for f in events.schema))
-    files = file_schemas(spark, batch.select(F.col(FILE).alias("path")).distinct())
+    want = ",".join(sorted(f"{f.name} {f.dataType.simpleString()}" for f in schema))
     found = F.array_join(F.array_sort(F.transform("columns", name_and_type)), ",")
-    differ = [r[0] for r in files.where(~found.eqNullSafe(F.lit(want))).select("path").limit(20)
-              .collect()]
+    differ = [r[0] for r in file_schemas(files.sparkSession, files)
+              .where(~found.eqNullSafe(F.lit(want))).select("path").limit(20).collect()]
     if differ:
         raise SchemaMismatchError(f"columns differ from the declared ones in {differ}")
+
+
+def checked_batch(batch: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
+    """The events of a micro-batch, once its files and rows are found to be in order. A file whose
+    columns differ from the declared ones and a failed check both raise."""
+    events = batch.drop(FILE)
+    require_columns(batch.select(F.col(FILE).alias("path")).distinct(), events.schema)
     if checks:
         gate(run_checks(events, checks))
     return events
@@ -62,24 +67,27 @@ def _write_partitions(df: DataFrame, path: str, *by: str) -> None:
 
 def _append_batches(spark: SparkSession, landing: str, table: str, checkpoint: str,
                     step: Callable[[DataFrame], DataFrame], checks: Sequence[Check],
-                    trigger: dict | None) -> StreamingQuery:
+                    trigger: dict | None, max_files: int | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = step(checked_batch(batch, checks)).withColumn("batch_id", F.lit(batch_id))
         _write_partitions(rows, table, "batch_id")
 
-    return _run(read_events(spark, landing).writeStream.option("checkpointLocation", checkpoint)
-                .foreachBatch(write), trigger)
+    return _run(read_events(spark, landing, max_files=max_files).writeStream
+                .option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 
 
 def ingest_events(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  trigger: dict | None = None, checks: Sequence[Check] = ()) -> StreamingQuery:
+                  trigger: dict | None = None, checks: Sequence[Check] = (),
+                  max_files: int | None = None) -> StreamingQuery:
     """Append each newly landed file's rows to the raw events table exactly once.
 
     Every micro-batch is a partition of ``table`` that appears once it is completely written; a
     replayed batch replaces its own partition. A file whose columns do not match the declared schema
-    fails its batch, as does a failed one of ``checks``; the batch then adds nothing. Read the table
-    with ``read_metric_table``."""
-    return _append_batches(spark, landing, table, checkpoint, lambda df: df, checks, trigger)
+    fails its batch, as does a failed one of ``checks``; the batch then adds nothing and the stream
+    stops. Once the file is corrected in its place, a restart loads it. ``max_files`` bounds the files of
+    a batch. Read the table with ``read_metric_table``."""
+    return _append_batches(spark, landing, table, checkpoint, lambda df: df, checks, trigger,
+                           max_files)
 
 
 def clean_events_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -113,24 +121,15 @@ def hourly_measures(sessions: DataFrame) -> DataFrame:
 
 
 def hourly_metrics_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          lateness: str | None = None, trigger: dict | None = None
-                          ) -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Keeps ``table`` equal to the current hour-by-brand measures (read it with
-    ``read_metric_table``).
-
-    Each batch stores its session measures beside the table and then rewrites only the dates it has
-    events of. ``lateness``, such as ``2 days``, drops events of hours that lie further back than
-    that from the newest hour of earlier batches; by default nothing is dropped. Events whose time
-    does not parse are never late."""
+    ``read_metric_table``). Each batch stores its session measures beside the table and then rewrites
+    only the dates it has events of. No event is ever too late, so no session is forgotten;
+    ``bounded_hourly_metrics_stream`` forgets them."""
     parts = f"{table.rstrip('/')}_sessions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         own = _dates(session_measures(checked_batch(batch))).withColumn("batch_id", F.lit(batch_id))
-        if lateness and (stored := _stored(batch.sparkSession, parts)) is not None:
-            newest = stored.where(F.col("batch_id") < batch_id).agg(F.max("event_hour")).first()[0]
-            if newest is not None:
-                bound = F.lit(newest) - F.expr(f"INTERVAL {lateness}")
-                own = own.where(F.col("event_hour").isNull() | (F.col("event_hour") >= bound))
         _write_partitions(_by_date(own), parts, "event_date", "batch_id")
         if (stored := _stored(batch.sparkSession, parts)) is not None:
             touched = _of_touched_dates(stored, batch_id)
@@ -140,6 +139,60 @@ def hourly_metrics_stream(spark: SparkSession, landing: str, table: str, checkpo
                 .foreachBatch(write), trigger)
 
 
+MEASURES = ["views", "unique_sessions", "total_sessions", "purchased_products", "revenue"]
+
+
+def bounded_hourly_metrics_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                                  lateness: str = "24 hours", trigger: dict | None = None,
+                                  max_files: int | None = None) -> StreamingQuery:
+    """Hour-by-brand measures whose working state stays bounded. Read them with
+    ``read_bounded_metrics``.
+
+    Only distinct sessions need a memory. It lies in Spark's state store, which drops an hour's sessions
+    once an earlier batch has an event ``lateness`` or more after the end of that hour; a session that
+    comes later still is not counted as a new one. All other measures are sums and take in every event.
+    Each batch adds one row per hour and brand to ``table``, so nothing stored ever shrinks, and a
+    replayed batch replaces its own rows."""
+    source = read_events(spark, landing, max_files=max_files)
+    declared = StructType([f for f in source.schema if f.name != FILE])
+    hour = utc_hour(parse_utc_text("event_time"))
+    events = source.withColumn("event_hour", hour)
+    purchase = F.col("event_type") == F.lit("purchase")
+    zero = F.lit(0).cast("long")
+    counted = events.select(
+        FILE, "event_hour", "brand", F.when(F.col("event_type") == F.lit("view"), 1).otherwise(zero).alias("views"),
+        zero.alias("unique_sessions"), F.col("user_session").isNotNull().cast("long").alias("total_sessions"),
+        F.when(purchase, 1).otherwise(zero).alias("purchased_products"),
+        F.when(purchase, F.col("price")).otherwise(0).cast("decimal(28,10)").alias("revenue"))
+    sessions = (events.where("user_session is not null")
+                .withColumn("hour_end", F.col("event_hour") + F.expr("INTERVAL 1 HOUR"))
+                .withWatermark("hour_end", lateness)
+                .dropDuplicates(["hour_end", "brand", "user_session"])
+                .select("event_hour", "brand", F.lit(1).cast("long").alias("unique_sessions")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Stored before anything else, for the state of a batch should be worked out only once.
+        sums = (batch.groupBy(FILE, "event_hour", "brand").agg(*[F.sum(c).alias(c) for c in MEASURES])
+                .persist())
+        try:
+            require_columns(sums.where(F.col(FILE).isNotNull()).select(F.col(FILE).alias("path")).distinct(),
+                            declared)
+            added = sums.groupBy("event_hour", "brand").agg(*[F.sum(c).alias(c) for c in MEASURES])
+            _write_partitions(added.withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
+        finally:
+            sums.unpersist()
+
+    rows = counted.unionByName(sessions, allowMissingColumns=True)
+    return _run(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                .foreachBatch(write), trigger)
+
+
+def read_bounded_metrics(spark: SparkSession, table: str) -> DataFrame:
+    """The measures that ``bounded_hourly_metrics_stream`` has added up so far."""
+    return (spark.read.parquet(table).groupBy("event_hour", "brand")
+            .agg(*[F.sum(c).alias(c) for c in MEASURES]).withColumn("revenue", F.col("revenue").cast("double")))
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None before its first row."""
     try:

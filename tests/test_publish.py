@@ -35,6 +35,25 @@ def test_publish_scenario(spark, scratch):
     assert sorted(r.v for r in cat.read("t").collect()) == [1, 2]
 
 
+def test_parts_of_one_run_are_kept_and_count_once(spark, scratch):
+    cat = Catalog(spark, scratch)
+    rows = lambda *v: spark.createDataFrame([(x,) for x in v], "v long")
+    publish = lambda df, mode, part="", run="r": cat.write_audit_publish(df, "t", run, mode=mode, part=part)
+    found = lambda: sorted(r.v for r in cat.read("t").collect())
+    publish(rows(9), "REPLACE", run="old")
+    publish(rows(0, 1, 2), "REPLACE")
+    publish(rows(10, 11), "APPEND")
+    publish(rows(10, 11), "APPEND")                     # a restart repeats its last part
+    assert found() == [0, 1, 2, 10, 11]
+    publish(rows(20), "APPEND", "second")
+    publish(rows(0, 1, 2), "REPLACE")                   # or its first one
+    assert found() == [0, 1, 2, 10, 11, 20]
+    publish(rows(10, 11), "APPEND", run="other")
+    assert found() == [0, 1, 2, 10, 10, 11, 11, 20]
+    assert [r.v for r in cat.read_as_of("t", 1).collect()] == [9]
+    assert cat.read_as_of("t", 2).count() == 3
+
+
 def test_all_or_nothing(spark, scratch):
     cat = Catalog(spark, scratch)
     a = spark.createDataFrame([(1,)], "v long")

@@ -1,11 +1,12 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import no_nulls
 from tessera.plans import data_product, shop
-from tessera.streaming import micro_batch, shop_stream, trip_amounts_stream
+from tessera.streaming import audited_ingest, micro_batch, shop_stream, trip_amounts_stream
 from tests.sqlcheck import assert_same, same_rows
 
 
@@ -92,30 +93,78 @@ def test_trip_amount_stream(spark, odd, scratch):
     assert_same(spark.read.parquet(f"{scratch}/s"), odd, data_product.TRIP_AMOUNT_DAILY_STATS_SQL)
 
 
-def test_hourly_stream_with_lateness_bound(spark, odd, scratch):
-    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [0])
-    shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
-                                      lateness="1000 days").awaitTermination()
-    _land(spark, odd, "shop_events", f"{scratch}/in", 2, [1])
-    shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
-                                      lateness="1000 days").awaitTermination()
-    # a bound far beyond the data's span drops nothing, nor are unparseable times late
-    assert_same(shop_stream.read_metric_table(spark, scratch, "h"), odd,
-                shop.HOURLY_BRAND_METRICS_STREAM_SQL)
-
-
-def test_lateness_bound_drops_only_later_events(spark, scratch):
-    def land(name, *times):
-        rows = [(t, "view", 1, 1, "c", "b", 1.0, 1, "s") for t in times]
+def _bounded(spark, scratch, lateness="24 hours"):
+    query = shop_stream.bounded_hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/b", f"{scratch}/c3",
+                                                      lateness)
+    query.awaitTermination()
+    return query
+
+
+def test_bounded_hourly_stream_without_late_events_equals_batch(spark, odd, scratch):
+    for part in (0, 1):
+        _land(spark, odd, "shop_events", f"{scratch}/in", 2, [part])
+        _bounded(spark, scratch, "1000 days")
+    _bounded(spark, scratch, "1000 days")                    # a restart without new files
+    measures = ", ".join(["event_hour", "brand", *shop_stream.MEASURES])
+    assert_same(shop_stream.read_bounded_metrics(spark, f"{scratch}/b"), odd,
+                f"SELECT {measures} FROM ({shop.HOURLY_BRAND_METRICS_STREAM_SQL})")
+
+
+def test_bounded_hourly_stream_forgets_closed_hours(spark, scratch):
+    def land(name, *rows):
+        rows = [(t, "purchase", 1, 1, "c", "b", 2.5, 1, s) for t, s in rows]
         spark.createDataFrame(rows, shop.RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
-        shop_stream.hourly_metrics_stream(spark, f"{scratch}/in", f"{scratch}/h", f"{scratch}/c",
-                                          lateness="5 hours").awaitTermination()
-
-    land("a", "2024-01-20 12:30:00 UTC")
-    land("b", "2024-01-20 07:10:00 UTC", "2024-01-20 06:10:00 UTC", "no time")
-    got = shop_stream.read_metric_table(spark, scratch, "h").select(
-        F.date_format("event_hour", "HH")).collect()
-    assert sorted(r[0] or "" for r in got) == ["", "07", "12"]
+        query = _bounded(spark, scratch, "5 hours")
+        return sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"])
+
+    land("a", *[("2024-01-20 01:30:00 UTC", f"s{i}") for i in range(50)], ("no time", "s1"))
+    assert land("b", ("2024-01-20 01:10:00 UTC", "s1"), ("2024-01-20 12:10:00 UTC", "s1")) <= 2
+    land("c", ("2024-01-20 01:59:00 UTC", "late"), ("2024-01-20 08:00:00 UTC", "s9"), ("no time", "s1"))
+    found = {r.event_hour and r.event_hour.hour: r[2:] for r in
+             shop_stream.read_bounded_metrics(spark, f"{scratch}/b").collect()}
+    # views, sessions, rows with a session, products, revenue: the late session only adds to sums
+    assert found == {1: (0, 50, 52, 52, 130.0), 12: (0, 1, 1, 1, 2.5), 8: (0, 1, 1, 1, 2.5),
+                     None: (0, 1, 2, 2, 5.0)}
+
+
+def test_audited_ingest_holds_bad_files_back(spark, odd, scratch):
+    events = spark.read.parquet(f"{odd}/shop_events.parquet").where("price is not null")
+    half = F.pmod(F.xxhash64(*events.columns), F.lit(2))
+
+    def load(name=None, df=None):
+        if name:
+            df.coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        audited_ingest.audited_ingest(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c",
+                                      [no_nulls("price")]).awaitTermination()
+        return [(r.row_count, r.published, r.visible_rows) for r in
+                audited_ingest.ingest_report(spark, f"{scratch}/t").orderBy("batch_id").collect()]
+
+    n, first = events.count(), events.where(half == 0).count()
+    assert load("a", events.where(half == 0)) == [(first, True, first)]
+    load("b", events.withColumn("price", F.when(F.col("product_id") > 0, F.col("price") * 0 / F.lit(None))))
+    load("c", events.drop("brand"))
+    want = [(first, True, first), (n, False, first), (n, False, first), (n - first, True, n)]
+    assert load("d", events.where(half == 1)) == want
+    assert load() == want                                        # a restart changes nothing
+    assert same_rows(_rows(audited_ingest.visible_events(spark, f"{scratch}/t")), _rows(events))
+    held = audited_ingest.held_back(spark, f"{scratch}/t", 1)
+    assert held.count() == n and held.where("price is not null").count() == 0
+
+
+def test_corrected_file_completes_the_table(spark, odd, scratch):
+    events = spark.read.parquet(f"{odd}/shop_events.parquet").toArrow()
+    os.makedirs(f"{scratch}/in")
+    ingest = lambda: shop_stream.ingest_events(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/c",
+                                               max_files=1).awaitTermination()
+    pq.write_table(events.slice(0, 50), f"{scratch}/in/a.parquet")
+    ingest()
+    pq.write_table(events.slice(50).drop_columns(["brand"]), f"{scratch}/in/b.parquet")
+    with pytest.raises(Exception, match="columns differ"):
+        ingest()
+    assert shop_stream.read_metric_table(spark, scratch, "raw").count() == 50
+    pq.write_table(events.slice(50), f"{scratch}/in/b.parquet")
+    ingest()
+    assert_same(shop_stream.read_metric_table(spark, scratch, "raw"), odd, "SELECT * FROM shop_events")
 
 
 @pytest.mark.parametrize("alter", [
