@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.publish import Catalog, PublishError
 from tessera.operators.quality import Check, run_checks
+from tessera.operators.version_changes import version_changes
 from tessera.plans import trips as trip_jobs
 from tessera.sources.stores import resolve_root, store_table
 from tessera.sources.tables import read_table
@@ -150,6 +151,45 @@ def publish_history(spark: SparkSession, data_dir: str, store: str | None = None
     return catalog.history("monthly_pickups")
 
 
+def publish_version_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Zones whose pickups differ from one month's version of monthly_pickups to the next."""
+    catalog = build_monthly_history(spark, data_dir, store)
+    return version_changes(catalog, "monthly_pickups", ["PULocationID"]).select(
+        "to_seq", "PULocationID", "change", F.col("old.trip_count").alias("old_count"),
+        F.col("new.trip_count").alias("new_count"))
+
+
+def resumed_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Pickups by month and zone, published by one run in two parts: the earliest month replaces what an
+    older run left, the others are appended. The run is restarted and publishes its second part again."""
+    catalog = fresh_catalog(spark, store, "pickup_counts")
+    month = F.trunc(trip_jobs.utc_date("pickup_datetime"), "month")
+    counts = store_table(read_table(spark, data_dir, "fhv_trips").groupBy(month.alias("month"), "PULocationID")
+                         .agg(F.count(F.lit(1)).alias("trip_count")), catalog.root, "staging/pickup_counts")
+    earliest = F.col("month") == F.lit(counts.agg(F.min("month")).first()[0])
+    publish = lambda rows, run, mode: catalog.write_audit_publish(rows, "pickup_counts", run, mode=mode)
+    publish(counts.where(earliest).withColumn("trip_count", F.lit(0).cast("long")), "old", "REPLACE")
+    publish(counts.where(earliest), "backfill", "REPLACE")
+    publish(counts.where(~earliest), "backfill", "APPEND")
+    publish(counts.where(~earliest), "backfill", "APPEND")
+    return catalog.read("pickup_counts")
+
+
+RESUMED_BACKFILL_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', pickup_datetime)) AS DATE) AS month, PULocationID,
+       count(*) AS trip_count
+FROM fhv_trips GROUP BY ALL
+"""
+PUBLISH_VERSION_CHANGES_SQL = f"""
+WITH c AS ({RESUMED_BACKFILL_SQL}),
+v AS (SELECT dense_rank() OVER (ORDER BY month) AS seq, PULocationID, trip_count FROM c),
+p AS (SELECT coalesce(n.seq, o.seq + 1) AS to_seq, coalesce(n.PULocationID, o.PULocationID) AS PULocationID,
+             o.trip_count AS old_count, n.trip_count AS new_count
+      FROM v o FULL JOIN v n ON n.seq = o.seq + 1 AND n.PULocationID = o.PULocationID)
+SELECT to_seq, PULocationID, CASE WHEN old_count IS NULL THEN 'added' WHEN new_count IS NULL THEN 'removed'
+                                  ELSE 'changed' END AS change, old_count, new_count
+FROM p WHERE to_seq BETWEEN 2 AND (SELECT max(seq) FROM v) AND old_count IS DISTINCT FROM new_count
+"""
 MONTH_COUNTS_SQL = """
 SELECT PULocationID, count(*) AS trip_count FROM fhv_trips
 WHERE pickup_datetime >= TIMESTAMPTZ '{lo}' AND pickup_datetime < TIMESTAMPTZ '{hi}'

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,8 +187,22 @@ def read_resolved(spark: SparkSession, footers: list, target: T.StructType,
     return out
 
 
+class TableExistsError(RuntimeError):
+    pass
+
+
+def folder_key(column: str) -> Column:
+    """Text that names a folder for any value of ``column``: its UTF-8 bytes in hexadecimal digits, after a
+    letter. Folder names would lose empty text, outer blanks and leading zeros."""
+    return F.concat(F.lit("x"), F.hex(F.encode(F.col(column).cast("string"), "UTF-8")))
+
+
 class LandedTable:
-    """A Parquet table fed by imports of landed files."""
+    """A Parquet table fed by imports of landed files.
+
+    Its definition is a log beside it, of which the last entry counts: the schema, the columns it is partitioned
+    by, and a number that the imports of this definition begin with. Replacing the table adds an entry, so it
+    happens at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -196,49 +210,86 @@ class LandedTable:
         self.ledger_path = self.path + "_imports"
         self.schema_path = self.path + "_schema"
 
-    def exists(self) -> bool:
+    def _definitions(self) -> list[dict]:
         try:
-            self.spark.read.text(self.schema_path).first()
-            return True
+            found = [json.loads(r[0]) for r in self.spark.read.text(self.schema_path).collect()]
         except AnalysisException:
-            return False
+            return []
+        return sorted(found, key=lambda d: d["number"])
 
-    def schema(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.spark.read.text(self.schema_path).first()[0]))
+    def _definition(self) -> dict:
+        if found := self._definitions():
+            return found[-1]
+        raise LookupError(f"no table at {self.path}")
 
-    def create(self, schema: T.StructType | str) -> "LandedTable":
-        """Create the table empty with ``schema`` (before any rows arrive)."""
+    def exists(self) -> bool:
+        return bool(self._definitions())
+
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self._definition()["schema"])
+
+    def create(self, schema: T.StructType | str, replace: bool = False,
+               partitioned_by: Sequence[str] = ()) -> "LandedTable":
+        """Create the table empty with ``schema``, before any rows arrive. If there is one already, this raises
+        unless ``replace`` is given; the new table then takes its place.
+
+        Each distinct value of the columns ``partitioned_by`` has a folder of its own. The columns stay in the
+        files too, so that any text comes back exactly; ``read_partition`` reads one folder."""
+        definitions = self._definitions()
+        if definitions and not replace:
+            raise TableExistsError(f"there is a table at {self.path}")
         st = schema if isinstance(schema, T.StructType) else \
             self.spark.createDataFrame([], schema).schema
-        self.spark.createDataFrame([(st.json(),)], "s string").coalesce(1).write.mode(
-            "overwrite").text(self.schema_path)
+        if unknown := set(partitioned_by) - set(st.names):
+            raise ValueError(f"no such columns: {sorted(unknown)}")
+        entry = {"number": definitions[-1]["number"] + 1 if definitions else 1, "schema": st.jsonValue(),
+                 "partitioned_by": list(partitioned_by)}
+        self.spark.createDataFrame([(json.dumps(entry),)], "s string").coalesce(1).write.mode(
+            "append").text(self.schema_path)
         return self
 
-    def create_from_files(self, landing: str, best_effort: bool = False) -> "LandedTable":
+    def create_from_files(self, landing: str, best_effort: bool = False, replace: bool = False,
+                          partitioned_by: Sequence[str] = ()) -> "LandedTable":
         """Create the table from the schema shared by the landed files; fails if they differ or one
-        cannot be read. ``best_effort`` skips unreadable files (see ``unreadable_files``)."""
+        cannot be read. ``best_effort`` skips unreadable files (see ``unreadable_files``). For the rest see
+        ``create``."""
         footers = _readable(file_schemas(self.spark, list_files(self.spark, landing)), best_effort
                             ).select("columns").distinct().limit(20).collect()
         if len(footers) != 1:
             raise SchemaMismatchError(f"landed files have {len(footers)} or more different schemas")
         ddl = ", ".join(f"`{c['name']}` {c['type']}" for c in footers[0]["columns"])
-        return self.create(ddl)
+        return self.create(ddl, replace, partitioned_by)
 
     def ledger(self) -> DataFrame:
+        """The imports of the table as it is defined now."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+            imports = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return imports.where(F.col("import_id").startswith(f"i{self._definition()['number']}-"))
 
-    def read(self) -> DataFrame:
-        """Rows of every completed import (partition-pruned to the ids in the ledger)."""
-        schema = self.schema()
+    def _imported(self) -> DataFrame:
+        """Rows of every completed import, with the columns that name their folders."""
+        definition = self._definition()
+        schema = T.StructType.fromJson(definition["schema"])
+        folders = [T.StructField(f"{c}_folder", T.StringType()) for c in definition["partitioned_by"]]
         ids = [r[0] for r in self.ledger().select("import_id").distinct().collect()]
+        full = T.StructType(schema.fields + folders)
         if not ids:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("import_id", T.StringType())])
-        return (self.spark.read.schema(full).parquet(self.path)
-                .where(F.col("import_id").isin(ids)).drop("import_id"))
+            return self.spark.createDataFrame([], full)
+        return (self.spark.read.schema(full).option("basePath", self.path)
+                .parquet(*[f"{self.path}/import_id={i}" for i in ids]).select(*full.names))
+
+    def read(self) -> DataFrame:
+        return self._imported().select(*self.schema().names)
+
+    def read_partition(self, **values) -> DataFrame:
+        """The rows with these values of partitioning columns, read from their folders alone."""
+        rows = self._imported()
+        for name, value in values.items():
+            wanted = self.spark.range(1).select(F.lit(value).alias(name)).select(folder_key(name)).first()[0]
+            rows = rows.where(F.col(f"{name}_folder").eqNullSafe(F.lit(wanted)))
+        return rows.select(*self.schema().names)
 
     def import_data(self, landing: str, best_effort: bool = False,
                     import_duplicate_files: bool = False) -> dict:
@@ -266,8 +317,11 @@ class LandedTable:
         if not good:
             return {"imported": [], "skipped": [r["path"] for r in bad]}
         rows = read_resolved(self.spark, good, target)
-        import_id = "i" + uuid.uuid4().hex[:12]
-        rows.write.mode("overwrite").parquet(f"{self.path}/import_id={import_id}")
+        definition = self._definition()
+        import_id = f"i{definition['number']}-{uuid.uuid4().hex[:12]}"
+        by = {f"{c}_folder": folder_key(c) for c in definition["partitioned_by"]}
+        writer = rows.withColumns(by).write.partitionBy(*by) if by else rows.write
+        writer.parquet(f"{self.path}/import_id={import_id}")
         stamp = datetime.now(timezone.utc)
         self.spark.createDataFrame([(r["path"], import_id, stamp, None) for r in good],
                                    LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
