@@ -1,4 +1,7 @@
+import hashlib
 import json
+import os
+from datetime import datetime
 
 import pytest
 
@@ -83,3 +86,23 @@ def test_sentiment_labels(spark):
     assert got["1"].sentiment == "positive" and got["1"].error is None
     assert got["2"].sentiment is None and "unexpected" in got["2"].error
     assert got["3"].sentiment is None and "down" in got["3"].error
+
+
+def test_current_filings_keep_the_newest_upload(spark, scratch):
+    """Made-up uploads of one report, one of them in a folder that looks like the landing folder's."""
+    names = ["u1/2020_q3_qlmb.html", "u2/2020 Q3 QLMB.html", "landing/2020_q3_zzqx.html", "u3/notes.txt"]
+    for i, name in enumerate(names):
+        os.makedirs(os.path.dirname(f"{scratch}/landing/{name}"), exist_ok=True)
+        with open(f"{scratch}/landing/{name}", "wb") as f:
+            f.write(b"x" * (i + 1))
+    listing = [(f"up/{n}", datetime(2024, 1, 1), n) for n in names]
+    kind = "path string, modificationTime timestamp, file string"
+    found = {r.code: r for r in filings.current_filings(spark.createDataFrame(listing, kind), f"{scratch}/landing")
+             .collect()}
+    assert {c: (r.pdf_path, r.length, r.superseded) for c, r in found.items()} == {
+        "qlmb": ("up/u2/2020 Q3 QLMB.html", 2, 1),
+        "zzqx": ("up/landing/2020_q3_zzqx.html", 3, 0), "notes": ("up/u3/notes.txt", 4, 0)}
+    assert found["zzqx"].sha256 == hashlib.sha256(b"xxx").hexdigest()
+    listing.append(("up/u9/2021_q1_qlmb.html", datetime(2024, 1, 1), "u9/2021_q1_qlmb.html"))
+    with pytest.raises(Exception, match="missing from the landing folder"):
+        filings.current_filings(spark.createDataFrame(listing, kind), f"{scratch}/landing").collect()

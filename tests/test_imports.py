@@ -1,6 +1,6 @@
 import pytest
 
-from tessera.sources.imports import (LandedTable, SchemaMismatchError, arrow_uri,
+from tessera.sources.imports import (LandedTable, SchemaMismatchError, TableExistsError, arrow_uri,
                                      normalize_column_names, resolve_types, schema_conflicts,
                                      unreadable_files)
 
@@ -104,3 +104,26 @@ def test_footers_fall_back_to_spark_for_unopenable_paths(spark, scratch):
     from tessera.sources.imports import file_schemas, list_files
     got = file_schemas(spark, list_files(spark, f"{scratch}/in")).collect()
     assert len(got) == 1 and got[0]["error"] is None and FOOTER_SCHEMA
+
+
+def test_table_is_replaced_only_when_asked(spark, scratch):
+    land = lambda name, rows, kind: spark.createDataFrame(rows, kind).coalesce(1).write.parquet(f"{scratch}/{name}")
+    land("old", [("a", 1)], "code string, n int")
+    codes = ["", " a ", "007", "7", None, "a/b=c", "Ä"]
+    land("new", [(c, i, 0.5) for i, c in enumerate(codes * 2)], "code string, n int, x double")
+    table = LandedTable(spark, f"{scratch}/t").create_from_files(f"{scratch}/old")
+    table.import_data(f"{scratch}/old")
+    with pytest.raises(TableExistsError):
+        table.create_from_files(f"{scratch}/new")
+    land("mixed/a", [(1,)], "n int")
+    land("mixed/b", [("1",)], "n string")
+    with pytest.raises(SchemaMismatchError):
+        table.create_from_files(f"{scratch}/mixed", replace=True)
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]     # still the old one
+    table.create_from_files(f"{scratch}/new", replace=True, partitioned_by=["code"])
+    assert table.read().count() == 0 and table.read().columns == ["code", "n", "x"]
+    table.import_data(f"{scratch}/new")
+    found = table.read().collect()
+    assert sorted(map(repr, found)) == sorted(repr(r) for r in spark.read.parquet(f"{scratch}/new").collect())
+    for i, code in enumerate(codes):
+        assert sorted(r.n for r in table.read_partition(code=code).collect()) == [i, i + 7]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.publish import Catalog, PublishError
+from tessera.operators.version_changes import version_changes
 from tessera.plans import data_product, history
 from tessera.sources.exports import export_csv
 from tessera.sources.stores import store_table, upsert_records
@@ -215,3 +216,30 @@ def test_failed_export_keeps_the_files_before_it(spark, scratch):
         export_csv(spark.range(5).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id")),
                    f"{scratch}/out")
     assert spark.read.option("header", True).csv(f"{scratch}/out").count() == 3
+
+
+@pytest.mark.parametrize("job,sql", [
+    (history.publish_version_changes, history.PUBLISH_VERSION_CHANGES_SQL),
+    (history.resumed_backfill, history.RESUMED_BACKFILL_SQL),
+], ids=["changes", "backfill"])
+def test_version_jobs(spark, odd, scratch, job, sql):
+    assert_same(job(spark, odd, store=scratch), odd, sql)
+
+
+def test_changes_turn_each_version_into_the_next(spark, scratch):
+    cat = Catalog(spark, scratch)
+    versions = [{1: "a", 2: "b", None: "n"}, {1: "a", 2: None, 3: "c", None: "m"}, {}, {3: None}]
+    for v in versions:
+        cat.write_audit_publish(spark.createDataFrame(list(v.items()), "id long, name string"), "t")
+    state = dict(versions[0])
+    changes = version_changes(cat, "t", ["id"]).collect()
+    for seq, want in enumerate(versions[1:], 2):
+        for r in (r for r in changes if r.to_seq == seq):
+            assert (r.old is None) == (r.change == "added") and (r.old is None or state[r.id] == r.old.name)
+            if r.change == "removed":
+                del state[r.id]
+            else:
+                state[r.id] = r.new.name
+        assert state == want
+    with pytest.raises(LookupError):
+        version_changes(cat, "t", ["id"], since=4)
