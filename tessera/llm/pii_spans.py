@@ -10,6 +10,7 @@ searched, scored and redacted inside one scan by Spark's own functions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -27,6 +28,8 @@ EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+CHUNK = 1024
+BLOCK = 64
 PROPOSALS = (r"[^\s@]{1,64}@[^\s@]{1,255}",
              r"(?<![\p{L}\p{N}])[0-9](?:[\x20()./-]{0,2}[0-9]){6,40}(?![\p{L}\p{N}])",
              r"[A-Za-z0-9_]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9_]{1,64} ?[\[(]dot[\])] ?[A-Za-z]{2,}",
@@ -52,21 +55,52 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once and not again for every element it is used with."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(text: Column) -> Column:
+    """The text in pieces of ``CHUNK`` characters, found in one pass."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+
+def _cut(chunks: Column, start: Column, length: Column) -> Column:
+    """Part of a text, from its chunks: the characters before it need not be counted."""
+    first = F.floor(start / CHUNK).cast("int")
+    last = F.floor((start + length) / CHUNK).cast("int")
+    joined = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substring(joined, start - first * CHUNK + 1, length)
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column], first: int = 0) -> Column:
+    """For every number what ``join`` (a sum, or a least or greatest value) makes of ``first`` and all numbers
+    up to it. Spark copies an accumulated array at every step, so this is done block by block."""
+    def within(values: Column) -> Column:
+        start = F.array(F.lit(first))
+        return F.aggregate(values, start, lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / BLOCK).cast("int")),
+                         lambda i: F.slice(within(F.slice(numbers, i * BLOCK + 1, BLOCK)), 2, BLOCK))
+    return _let(blocks, lambda found: _let(
+        within(F.transform(found, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(first)))),
+        lambda before: F.flatten(F.transform(found, lambda block, i: _let(
+            F.get(before, i), lambda so_far: F.transform(block, lambda x: join(so_far, x)))))))
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches from the left with their places in characters. The pieces between matches give
     the places, as Spark returns matches without them."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(hits)).alias("gap"),
-                          hits.alias("hit"))
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), x["hit"].alias("hit")))).alias("out"))
+    def placed(hits: Column) -> Column:
+        sizes = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(hits)), hits,
+                           lambda gap, hit: F.length(gap) + F.length(hit))
+        ends = _let(sizes, lambda known: _running(known, lambda a, b: a + b))
+        return F.zip_with(hits, ends, lambda hit, end: F.struct(
+            (end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("hit")))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
-    return F.aggregate(pieces, none, step, lambda done: done["out"])
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    none = F.array().cast(SPAN)
+    return _let(hits, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
 
 
 def strict_spans(text: Column) -> dict[str, Column]:
@@ -95,10 +129,9 @@ def proposals(text: Column) -> Column:
     found = F.when(text.rlike(r"@|[0-9]|[\[(]at[\])]"), F.flatten(F.array(
         *[find_spans(text, p) for p in PROPOSALS]))).otherwise(F.array().cast(SPAN))
 
-    def described(x: Column) -> Column:
+    def described(chunks: Column, x: Column) -> Column:
         hit, digits = x["hit"], digits_of(x["hit"])
-        before = F.substring(text, F.greatest(x["start"] - 23, F.lit(1)),
-                             F.least(x["start"], F.lit(24)))
+        before = _cut(chunks, F.greatest(x["start"] - 24, F.lit(0)), F.least(x["start"], F.lit(24)))
         number = {
             "chars": F.length(hit), "digits": F.length(digits),
             "letters": F.length(F.regexp_replace(hit, "[^A-Za-z]", "")),
@@ -106,12 +139,12 @@ def proposals(text: Column) -> Column:
             "plus": before.endswith("+") | hit.startswith("+"),
             "luhn": F.when(F.length(digits).between(12, 19), passes_luhn(digits)).otherwise(False),
             "glued_before": before.rlike(r"[\p{L}\p{N}]$"),
-            "glued_after": F.substring(text, x["end"] + 1, F.lit(1)).rlike(r"[\p{L}\p{N}]"),
+            "glued_after": _cut(chunks, x["end"], F.lit(1)).rlike(r"[\p{L}\p{N}]"),
             "context": before.rlike(CONTEXT)}
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), hit.alias("hit"),
                         *[number[f].cast("double").alias(f) for f in FEATURES])
 
-    return F.transform(found, described)
+    return _let(_chunks(text), lambda chunks: F.transform(found, lambda x: described(chunks, x)))
 
 
 class SpanModel(NamedTuple):
@@ -194,8 +227,8 @@ def all_spans(text: Column, model: SpanModel | None) -> Column:
     if model is None:
         return strict
     more = F.filter(proposals(text), model.accepts)
-    return F.concat(strict, F.array_sort(F.array_distinct(named(F.filter(
-        more, lambda x: ~F.exists(strict, lambda y: _overlaps(x, y))), "other", 4))))
+    return _let(strict, lambda known: F.concat(known, F.array_sort(F.array_distinct(named(F.filter(
+        more, lambda x: ~F.exists(known, lambda y: _overlaps(x, y))), "other", 4)))))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None, id_col: str = "doc_id",
@@ -214,15 +247,19 @@ def redact(docs: DataFrame, model: SpanModel | None, text_col: str = "text") ->
     by_place = F.array_sort(F.transform(all_spans(text, model), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
 
-    def step(done: Column, x: Column) -> Column:
-        new = F.concat(done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]),
-                       F.lit("["), F.upper(x["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= done["at"], new).otherwise(done["out"]).alias("out"))
 
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(by_place, none, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def joined(spans: Column, chunks: Column) -> Column:
+        ends = _let(F.transform(spans, lambda x: x["end"]),
+                    lambda known: _running(known, lambda a, b: F.greatest(a, b)))
+        pieces = lambda reach: F.zip_with(spans, F.concat(F.array(F.lit(0)), F.slice(reach, 1, F.size(reach) - 1)),
+                                          lambda x, done: F.when(x["start"] >= done, F.concat(
+                                              _cut(chunks, done, x["start"] - done), F.lit("["), F.upper(x["kind"]),
+                                              F.lit("]"))).otherwise(""))
+        return _let(ends, lambda reach: F.concat(F.array_join(pieces(reach), ""), F.substring(
+            text, F.element_at(reach, -1) + 1, F.length(text))))
+
+    clean = _let(by_place, lambda spans: F.when(F.size(spans) > 0, _let(
+        _chunks(text), lambda chunks: joined(spans, chunks))).otherwise(text))
     return docs.withColumn(text_col, F.when(text.rlike(r"@|[0-9]|[\[(]at[\])]"), clean).otherwise(text))
 
 
