@@ -10,6 +10,8 @@ Each text is judged alone and whole, in one pass without a shuffle."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -127,9 +129,11 @@ def assigned_secrets(text: str, threshold: float = 0.8) -> list[Span]:
 
 def all_spans(text: str) -> list[Span]:
     """Strict spans, and assigned secrets that overlap none of them, ordered by place and kind."""
-    spans = strict_spans(text)
+    spans = sorted(strict_spans(text))
+    starts, reach = [s.start for s in spans], list(accumulate((s.end for s in spans), max))
+    # A span overlaps one of those that start before its end if these reach past its start.
     more = [s for s in assigned_secrets(text)
-            if not any(s.start < x.end and x.start < s.end for x in spans)]
+            if not ((i := bisect_left(starts, s.end)) and reach[i - 1] > s.start)]
     return sorted(spans + more, key=lambda s: (s.start, (*KINDS, "literal").index(s.kind)))
 
 
