@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -64,9 +66,12 @@ def _arrow_to_spark(t) -> str:
 
 
 def arrow_uri(path: str) -> str:
-    """``path`` with a scheme that Arrow knows where the store has two names."""
-    scheme, mark, rest = path.partition("://")
-    return ARROW_SCHEMES.get(scheme, scheme) + mark + rest
+    """A Hadoop path as a URI for Arrow: with the scheme that Arrow has for the same store, and with blanks
+    and other special characters encoded."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return quote(path)
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + quote(rest, safe="/:@?=&")
 
 
 def _read_footers(batches):
@@ -111,14 +116,16 @@ def file_schemas(spark: SparkSession, paths: DataFrame) -> DataFrame:
                 .select("path").collect()]
     if not unopened:
         return scanned
-    rows = []
-    for path in unopened:
+
+    def columns(path: str) -> tuple:
         try:
             fields = spark.read.parquet(path).schema.fields
-            rows.append((path, [{"name": f.name, "type": f.dataType.simpleString()}
-                                for f in fields], None))
+            return path, [{"name": f.name, "type": f.dataType.simpleString()} for f in fields], None
         except Exception as e:  # not Parquet after all
-            rows.append((path, None, f"{type(e).__name__}: {e}"[:500]))
+            return path, None, f"{type(e).__name__}: {e}"[:500]
+
+    with ThreadPoolExecutor(16) as pool:
+        rows = list(pool.map(columns, unopened))
     resolved = spark.createDataFrame(rows, FOOTER_SCHEMA)
     return scanned.where(~F.col("error").startswith(OPEN_ERROR) | F.col("error").isNull()
                          ).unionByName(resolved)

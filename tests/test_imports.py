@@ -1,6 +1,8 @@
+import glob
+
 import pytest
 
-from tessera.sources.imports import (LandedTable, SchemaMismatchError, TableExistsError, arrow_uri,
+from tessera.sources.imports import (LandedTable, SchemaMismatchError, TableExistsError, arrow_uri, file_schemas,
                                      normalize_column_names, resolve_types, schema_conflicts,
                                      unreadable_files)
 
@@ -75,7 +77,7 @@ def test_unreadable_files_and_values_raise_unless_best_effort(spark, scratch):
 
 
 def test_cluster_paths_open_with_arrow():
-    assert arrow_uri("s3a://bucket/a b.parquet") == "s3://bucket/a b.parquet"
+    assert arrow_uri("s3a://bucket/a b.parquet") == "s3://bucket/a%20b.parquet"
     assert arrow_uri("hdfs://name/f") == "hdfs://name/f" and arrow_uri("/tmp/f") == "/tmp/f"
 
 
@@ -127,3 +129,11 @@ def test_table_is_replaced_only_when_asked(spark, scratch):
     assert sorted(map(repr, found)) == sorted(repr(r) for r in spark.read.parquet(f"{scratch}/new").collect())
     for i, code in enumerate(codes):
         assert sorted(r.n for r in table.read_partition(code=code).collect()) == [i, i + 7]
+
+
+def test_footers_of_paths_with_blanks_are_read_by_tasks(spark, scratch, monkeypatch):
+    _land(spark, f"{scratch}/in dir/a 100%", [(1, "x", 1.0)])
+    monkeypatch.setattr(type(spark), "read", property(lambda s: pytest.fail("read on the driver")))
+    paths = spark.createDataFrame([("file:" + p,) for p in glob.glob(f"{scratch}/in dir/*/*.parquet")], "path string")
+    row, = file_schemas(spark, paths).collect()
+    assert row.error is None and [c["name"] for c in row.columns] == ["id", "name", "amount"]
