@@ -42,7 +42,7 @@ _NEVER = 1 << 60
 class MergeTransducer:
     """Encodes words; states and steps are made on first use and dropped beyond ``max_steps``."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 300_000):
         self.ranks, self.max_steps = ranks, max_steps
         self.tokens = {rank: token for token, rank in ranks.items()}
         # All beginnings of tokens, numbered: what a byte makes of one, its token, if it can grow.
@@ -162,7 +162,7 @@ class Encoder(dict):
     that is met again comes back from there, so frequent ones stay."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 most_pieces: int = 250_000):
+                 most_pieces: int = 150_000):
         super().__init__()
         self.older: dict[str, bytes] = {}
         self.transducer, self.most_pieces = MergeTransducer(ranks), most_pieces
