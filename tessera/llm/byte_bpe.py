@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -250,11 +251,40 @@ def default_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """A round trip of every whole text that keeps only digests: ``n_tokens``, ``ids_sha256`` of the
+    decimal ids joined by blanks, and ``decoded_sha256`` of the text decoded from them. Null and
+    empty texts have no tokens; repeated rows give repeated rows. Encoding, decoding and hashing
+    share one Python step, so neither ids nor decoded texts travel back to Spark."""
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def digests(encoder: Encoder, text: str | None) -> tuple[int, str, str]:
+        ids = encoder.encode(text or "")
+        written, decoded = hashlib.sha256(), hashlib.sha256()
+        chunks = [ids[i:i + 65_536] for i in range(0, len(ids), 65_536)]
+        for i, chunk in enumerate(chunks):
+            written.update((" " * (i > 0) + " ".join(map(str, chunk.tolist()))).encode())
+        for part in decode_stream((chunk.tolist() for chunk in chunks), encoder.transducer.tokens):
+            decoded.update(part.encode())
+        return len(ids), written.hexdigest(), decoded.hexdigest()
+
+    def run(batches):
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            found = [digests(encoder, text.as_py()) for text in batch.column("text")]
+            n, written, decoded = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(n, pa.int64()), pa.array(written, pa.string()),
+                 pa.array(decoded, pa.string())], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInArrow(run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            .withColumnRenamed("id", id_col))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the text decoded from them, for every document."""
-    ranks = default_ranks()
-    coded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(read_table(spark, data_dir, "documents"), default_ranks())
