@@ -35,3 +35,12 @@ def test_unusable_vectors_are_left_out(spark):
     df = spark.createDataFrame(list(enumerate(rows)), "id long, v array<double>")
     vectors = cell_search.usable_vectors(df, "id", "v", 2)
     assert vectors.count() == 0 and cell_search.exact_neighbours(vectors).rows.count() == 0
+
+
+def test_vectors_are_not_copied_for_the_cells_they_look_into(spark):
+    rng = np.random.default_rng(3)                               # without clusters many cells are looked into
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))],
+                               "id long, vector array<double>")
+    found = cell_search.exact_neighbours(df, 5)
+    assert found.searched > 0.2 and found.rows.count() == 1500
+    assert "explode" not in found.rows._jdf.queryExecution().toString().lower()
