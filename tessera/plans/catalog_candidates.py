@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import valid_price
+from tessera.session import checkpoint_dir
 from tessera.sources.tables import read_table
 
 
@@ -14,40 +15,56 @@ def title_words(title: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_remove(F.split(F.lower(title), r"[ \t\r\n]+"), "")))
 
 
-def _rarest_first(titles: DataFrame) -> DataFrame:
-    """Distinct word lists with their words ordered by how few titles have them (``ordered``)."""
-    words = titles.select("words", F.explode("words").alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return (words.join(counts, "word").groupBy("words")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("found"))
-            .select("words", F.col("found.word").alias("ordered")))
+def _numbered(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides' word lists as ``n``, how many words a list has, and ``shared``, the numbers of those words that
+    the other side has as well, ordered by how many pairs of lists they would bring together."""
+    sides = [df.select(F.explode("words").alias("word"), *[F.lit(int(s == i)).alias(f"n{i}") for i in (0, 1)])
+             for s, df in enumerate((left, right))]
+    words = (sides[0].union(sides[1]).groupBy("word").agg((F.sum("n0") * F.sum("n1")).alias("pairs"))
+             .where("pairs > 0").withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    return tuple(df.select("id", F.size("words").alias("n"), F.explode("words").alias("word")).join(words, "word")
+                 .groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("pairs", "number"))).alias("found"))
+                 .select("id", "n", F.col("found.number").alias("shared")) for df in (left, right))
 
 
 def similar_titles(left: DataFrame, right: DataFrame, least: float = 0.5) -> DataFrame:
-    """Pairs of word lists (column ``words`` of both sides) of which at least the share ``least`` of all words is
-    common: ``left_words``, ``right_words`` and ``similarity``.
-
-    Two lists that are so similar share one of their rarest words: of n words, the first n - least n + 1. Only
-    lists that meet in such a word, and whose lengths allow it, are compared, and only at the first one they
-    share, so no pair comes twice. Equal lists are compared once, however many titles have them."""
-    left, right = left.select("words").distinct(), right.select("words").distinct()
-    order = _rarest_first(left.union(right).distinct())
-    size = F.size("ordered")
-    # a little less than the bound, so that rounding never shortens the prefix
-    prefix = F.slice("ordered", 1, size - F.ceil(size * least - 1e-9).cast("int") + 1)
-    order = order.withColumn("prefix", prefix)
-
-    def side(lists: DataFrame, name: str) -> DataFrame:
-        rows = lists.join(order, "words").select(F.col("words").alias(f"{name}_words"),
-                                                 F.col("prefix").alias(f"{name}_prefix"))
-        return rows.withColumn("word", F.explode(f"{name}_prefix"))
-
-    a, b = F.size("left_words"), F.size("right_words")
-    common = F.size(F.array_intersect("left_words", "right_words"))
-    first_shared = F.get(F.array_intersect("left_prefix", "right_prefix"), F.lit(0))
-    return (side(left, "left").join(side(right, "right"), "word")
-            .where((F.least(a, b) >= F.greatest(a, b) * least - 1e-9) & (first_shared == F.col("word")))
-            .select("left_words", "right_words", (common / (a + b - common)).alias("similarity"))
+    """Pairs of word lists (columns ``id`` and ``words`` of both sides) of which at least the share ``least`` of all
+    words is common: ``left_id``, ``right_id`` and ``similarity``.
+
+    The lengths of two lists tell how many words they must have in common, ``need``. Without need - t words at the
+    end of either list, at least t common ones are left. So only lists that meet in t of their rarest words are
+    compared, and only at the first t they share, so no pair comes twice. Single words bring far too many lists
+    together, as titles are made of a few kinds of them; four together are rare."""
+    left, right = (df.checkpoint() for df in _numbered(left, right))
+    lengths = [F.array(*[F.lit(r["n"]) for r in df.select("n").distinct().collect()]).cast("array<int>")
+               for df in (left, right)]
+    # a little less than the bounds, so that rounding never hides a pair
+    need = lambda a, b: F.ceil((a + b) * (least / (1 + least)) - 1e-9).cast("int")
+    fits = lambda a, b: F.least(a, b) >= F.greatest(a, b) * least - 1e-9
+    together = lambda n: F.when(n <= 3, n).when(n <= 12, 4).when(n <= 30, 2).otherwise(1)
+
+    def rarest(n: Column, shared: Column, need: Column) -> Column:
+        """The shared ones of a list's first n - need + t words. Words that only one side has come before them."""
+        return F.slice(shared, 1, F.greatest(F.size(shared) - need + together(need), F.lit(0)))
+
+    def side(lists: DataFrame, name: str, others: Column) -> DataFrame:
+        rows = lists.withColumn("need", F.explode(F.array_distinct(F.transform(
+            F.filter(others, lambda m: fits(F.col("n"), m)), lambda m: need(F.col("n"), m)))))
+        rows = rows.withColumn("first", rarest(F.col("n"), F.col("shared"), F.col("need"))).withColumn(
+            "t", together(F.col("need")))
+        # all choices of t words, grown word by word
+        chosen = F.expr("""filter(aggregate(first, array(cast(array() AS array<bigint>)), (found, x) -> concat(found,
+                           transform(filter(found, c -> size(c) < t), c -> concat(c, array(x))))), c -> size(c) = t)""")
+        keys = F.array_distinct(F.transform(chosen, lambda c: F.xxhash64(c)))
+        return rows.select("need", F.explode(keys).alias("key"),
+                           *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "shared")])
+
+    a, b, wanted = F.col("left_n"), F.col("right_n"), F.col("need")
+    met = F.array_intersect(rarest(a, F.col("left_shared"), wanted), rarest(b, F.col("right_shared"), wanted))
+    common = F.size(F.array_intersect("left_shared", "right_shared"))
+    return (side(left, "left", lengths[1]).join(side(right, "right", lengths[0]), ["need", "key"])
+            .where(fits(a, b) & (wanted == need(a, b)) & (F.xxhash64(F.slice(met, 1, together(wanted))) == F.col("key")))
+            .select("left_id", "right_id", (common / (a + b - common)).alias("similarity"))
             .where(F.col("similarity") >= least))
 
 
@@ -55,15 +72,17 @@ def match_candidates(left: DataFrame, right: DataFrame, labels: DataFrame, least
     """Priced products of both catalogs with similar titles, and the label of each pair that has one.
 
     Case, order and repetition of words and extra blanks make no difference; a title without words is in no
-    pair."""
-    products = lambda catalog, name: catalog.where(valid_price("price")).select(
-        F.col("id").alias(f"{name[0]}table_id"), title_words(F.col("title")).alias(f"{name}_words")
-    ).where(F.size(f"{name}_words") > 0)
-    a, b = products(left, "left"), products(right, "right")
-    pairs = similar_titles(a.select(F.col("left_words").alias("words")), b.select(F.col("right_words").alias("words")),
-                           least)
+    pair. Products with the same words are compared once."""
+    products = lambda catalog: catalog.where(valid_price("price")).select(
+        "id", title_words(F.col("title")).alias("words")).where(F.size("words") > 0)
+    checkpoint_dir(left.sparkSession)
+    a, b = products(left), products(right)
+    lists = [df.select("words").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint() for df in (a, b)]
+    members = [df.withColumnRenamed("id", f"{side[0]}table_id").join(of, "words").select(
+        F.col("id").alias(f"{side}_id"), f"{side[0]}table_id") for side, df, of in zip(("left", "right"), (a, b), lists)]
     known = labels.select("ltable_id", "rtable_id", "label").dropDuplicates(["ltable_id", "rtable_id"])
-    return (pairs.join(a, "left_words").join(b, "right_words").join(known, ["ltable_id", "rtable_id"], "left")
+    return (similar_titles(*lists, least).join(members[0], "left_id").join(members[1], "right_id")
+            .join(known, ["ltable_id", "rtable_id"], "left")
             .select("ltable_id", "rtable_id", "similarity", "label"))
 
 

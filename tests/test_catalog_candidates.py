@@ -27,3 +27,16 @@ def test_no_similar_pair_is_missed(spark, least):
     assert {(r.ltable_id, r.rtable_id): r.similarity for r in found} == {
         k: v for k, v in want.items() if v >= least}
     assert len(found) == len({r[:2] for r in found})
+
+
+def test_lists_of_any_length_are_compared_once_by_id(spark):
+    rng = random.Random(2)
+    base = [[f"w{rng.randrange(60)}" for _ in range(n)] for n in (2, 5, 9, 16, 30, 50)]
+    vary = lambda words: sorted({w if rng.random() < 0.8 else f"w{rng.randrange(90)}" for w in words})
+    sides = [{tuple(vary(rng.choice(base))) for _ in range(80)} for _ in range(2)]
+    left, right = (spark.createDataFrame([(i, list(w)) for i, w in enumerate(s)], "id long, words array<string>")
+                   for s in sides)
+    found = catalog_candidates.similar_titles(left, right, 0.6).collect()
+    want = {(i, j): len({*a} & {*b}) / len({*a} | {*b}) for i, a in enumerate(sides[0]) for j, b in enumerate(sides[1])}
+    assert len(found) == len({r[:2] for r in found})
+    assert {(r.left_id, r.right_id): r.similarity for r in found} == {k: v for k, v in want.items() if v >= 0.6}
