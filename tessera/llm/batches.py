@@ -5,23 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-from tessera.session import ship_package
-
-MOST_BYTES = 4 << 20
-_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_DEFAULT = "67108864b"
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Sends this package to the workers and bounds the session's Arrow batches by ``MOST_BYTES``.
-
-    Both sides of a task hold several copies of a batch, and Spark's own bound of 64 MB suits numbers
-    better than texts. Any other bound that the session was given stays."""
-    ship_package(spark)
-    if spark.conf.get(_SETTING) == _DEFAULT:
-        spark.conf.set(_SETTING, str(MOST_BYTES))
+from tessera.session import prepare_workers
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,10 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.documents import html_to_markdown
+from tessera.operators.inference import apply_rows
 from tessera.plans import filings
 from tests.sqlcheck import assert_same
 
@@ -106,3 +108,9 @@ def test_current_filings_keep_the_newest_upload(spark, scratch):
     listing.append(("up/u9/2021_q1_qlmb.html", datetime(2024, 1, 1), "u9/2021_q1_qlmb.html"))
     with pytest.raises(Exception, match="missing from the landing folder"):
         filings.current_filings(spark.createDataFrame(listing, kind), f"{scratch}/landing").collect()
+
+
+def test_model_calls_take_long_texts_in_small_batches(spark):
+    texts = spark.range(40, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 1 << 20, "x").alias("prompt"))
+    size = lambda rows: rows.assign(n=int(rows["prompt"].str.len().sum()))[["n"]]
+    assert max(r.n for r in apply_rows(texts, size, "n long").distinct().collect()) <= 8 << 20
