@@ -68,15 +68,19 @@ def similar_titles(left: DataFrame, right: DataFrame, least: float = 0.5) -> Dat
             .where(F.col("similarity") >= least))
 
 
+def titled_products(catalog: DataFrame) -> DataFrame:
+    """``id`` and ``words`` of the priced products whose titles have any words."""
+    return catalog.where(valid_price("price")).select("id", title_words(F.col("title")).alias("words")).where(
+        F.size("words") > 0)
+
+
 def match_candidates(left: DataFrame, right: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Priced products of both catalogs with similar titles, and the label of each pair that has one.
 
     Case, order and repetition of words and extra blanks make no difference; a title without words is in no
     pair. Products with the same words are compared once."""
-    products = lambda catalog: catalog.where(valid_price("price")).select(
-        "id", title_words(F.col("title")).alias("words")).where(F.size("words") > 0)
     checkpoint_dir(left.sparkSession)
-    a, b = products(left), products(right)
+    a, b = titled_products(left), titled_products(right)
     lists = [df.select("words").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint() for df in (a, b)]
     members = [df.withColumnRenamed("id", f"{side[0]}table_id").join(of, "words").select(
         F.col("id").alias(f"{side}_id"), f"{side[0]}table_id") for side, df, of in zip(("left", "right"), (a, b), lists)]

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.operators.components import connected_groups
 from tessera.plans.catalog_candidates import catalog_match_candidates
-from tessera.plans.unified_catalog import unified_catalog, unify_catalogs
+from tessera.plans.unified_catalog import title_links, unified_catalog, unify_catalogs
 
 
 def _smallest(links):
@@ -44,6 +44,27 @@ def test_labels_titles_and_chains(spark):
     assert unify_catalogs(left.limit(0), right.limit(0), labels).collect() == []
 
 
+@pytest.mark.parametrize("few", [0, 2, 50])
+def test_fewer_links_connect_what_similar_pairs_do(spark, few):
+    rng = random.Random(few)
+    title = lambda: " ".join([*rng.sample("abcdef", rng.randrange(1, 5)), f"m{rng.randrange(60)}"][:rng.randrange(1, 6)])
+    sides = [[(i, title(), 1.0) for i in range(70)] for _ in range(2)]
+    refused = {(rng.randrange(70), rng.randrange(70)) for _ in range(1500)}
+    left, right = (spark.createDataFrame(s, "id long, title string, price double") for s in sides)
+    links = title_links(left, right, spark.createDataFrame(list(refused), "ltable_id long, rtable_id long"), 0.6, few)
+    found = {tuple(r.id): tuple(r.root) for r in connected_groups(links).collect() if r.id.side in ("left", "right")}
+    words = lambda rows: [(i, set(t.split())) for i, t, _ in rows]
+    assert found == _smallest([(("left", i), ("right", j)) for i, a in words(sides[0]) for j, b in words(sides[1])
+                               if len(a & b) / len(a | b) >= 0.6 and (i, j) not in refused])
+
+
+def test_links_grow_with_listings_not_with_pairs(spark):
+    rows = lambda side: spark.range(200).selectExpr("id", f"concat('red desk lamp by voan {side}', id) AS title",
+                                                    "1.0D AS price")
+    refused = spark.createDataFrame([(1, 2)], "ltable_id long, rtable_id long")
+    assert title_links(rows("x"), rows("y"), refused, 0.6).count() == 401     # of 39,999 similar pairs
+
+
 def test_whole_catalogs(spark, odd):
     read = lambda t: spark.read.parquet(f"{odd}/{t}.parquet")
     nodes = {(s, r.id) for s in ("left", "right") for r in read(f"catalog_{s}").select("id").collect()}
